@@ -1,0 +1,14 @@
+"""Rounding helpers.  Half-to-even rounding is ``bround``; half-up is ``round``."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_even(c: Column, scale: int = 0) -> Column:
+    return F.bround(c, scale)
+
+
+def round_up_half(c: Column, scale: int = 0) -> Column:
+    return F.round(c, scale)
