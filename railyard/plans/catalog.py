@@ -10,17 +10,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.functions.lookups import BRAND_TRAIN_TYPES
 from railyard.operators import clean as cleaning
 from railyard.operators import constraints as cons
-from railyard.operators import gtfs, kpis, night, queries
+from railyard.operators import gtfs, kpis, metrics, ml_data, models, night, queries
 from railyard.operators.star import build_star
 from railyard.plans import warehouse as wh_jobs
 from railyard.session import new_work_dir
-from railyard.sources.schemas import CLEAN_TRIP_SCHEMA, TRIP_COLUMNS
+from railyard.streaming import scoring as scoring_stream
+from railyard.sources.schemas import CLEAN_TRIP_SCHEMA, ML_DATASET_SCHEMA, TRIP_COLUMNS
 from railyard.sources.files import read_csv, write_csv
 from railyard.sources.tables import read_feed, read_night, read_table
 from railyard.sources.warehouse import (append_quality_runs, read_quality_log, read_warehouse)
@@ -333,9 +335,9 @@ def run_service_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return queries.service_view(warehouse(spark, data_dir))
 
 
-# Example search used by the catalog entries: services from a station whose name
-# holds 'gare', any train type.
-EXAMPLE_SEARCH = {"ville_depart": "gare"}
+# Example search used by the catalog entries: regional services, any case of the
+# type name.
+EXAMPLE_SEARCH = {"type_train": "regional"}
 
 
 def run_search_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,3 +400,183 @@ def run_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.coverage_summary(warehouse(spark, data_dir))
+
+
+# ---------------------------------------------------------------- service metrics
+
+def _deltas(spark, data_dir):
+    return metrics.counter_increase(read_table(spark, data_dir, "metric_samples"))
+
+
+def run_request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.request_counters(read_table(spark, data_dir, "api_requests"))
+
+
+def run_counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _deltas(spark, data_dir)
+
+
+def run_service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.service_availability(read_table(spark, data_dir, "metric_samples"))
+
+
+def run_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.request_rate(_deltas(spark, data_dir))
+
+
+def run_error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.error_ratio(_deltas(spark, data_dir))
+
+
+def run_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.latency_p95(_deltas(spark, data_dir))
+
+
+def run_status_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.status_volume(_deltas(spark, data_dir))
+
+
+# ---------------------------------------------------------------- model dataset and models
+
+def _ml_dataset(spark, data_dir):
+    return ml_data.ml_dataset(warehouse(spark, data_dir))
+
+
+def _split(spark, data_dir):
+    return ml_data.train_val_test_split(_ml_dataset(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def run_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ml_dataset(spark, data_dir)
+
+
+def run_ml_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model dataset written as CSV with a header and read back with its schema."""
+    path = new_work_dir(spark, "ml_dataset_csv")
+    write_csv(_ml_dataset(spark, data_dir), path)
+    write_csv(_ml_dataset(spark, data_dir), path)
+    return read_csv(spark, path, ML_DATASET_SCHEMA)
+
+
+def run_mean_frequency_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_data.mean_frequency_by_type(_ml_dataset(spark, data_dir))
+
+
+def run_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_data.feature_histograms(_ml_dataset(spark, data_dir))
+
+
+def run_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_data.dataset_profile(_ml_dataset(spark, data_dir))
+
+
+def run_dataset_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_data.dataset_profile_approx(_ml_dataset(spark, data_dir))
+
+
+def run_train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split(spark, data_dir).select("trip_id", "bucket", "split")
+
+
+def run_standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_data.standardize_features(_split(spark, data_dir))
+
+
+def run_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_data.one_hot_features(_split(spark, data_dir))
+
+
+_trained: dict[tuple[int, str], dict] = {}
+
+
+def train_and_store(spark: SparkSession, data_dir: str) -> dict:
+    """Search, compare and store the winner once per session and data folder."""
+    key = (id(spark), data_dir)
+    if key in _trained:
+        return _trained[key]
+    split = _split(spark, data_dir)
+    results = models.train_candidates(split)
+    board = models.leaderboard_rows(spark, results, split).persist()
+    root = new_work_dir(spark, "models")
+    write_csv(board, f"{root}/leaderboard")
+    winner = board.where(F.col("rank") == 1).first()
+    meta = {"modele": winner["modele"], "features": list(models.FEATURES), "target": ml_data.TARGET,
+            "mae_val": winner["mae_val"], "mae_test": winner["mae_test"], "rmse_test": winner["rmse_test"],
+            "r2_test": winner["r2_test"], "best_params": winner["best_params"]}
+    models.save_model(results[winner["modele"]]["model"], f"{root}/best", meta)
+    _trained[key] = {"results": results, "board": board, "store": f"{root}/best", "split": split}
+    return _trained[key]
+
+
+def run_fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = train_and_store(spark, data_dir)["results"]["ridge"]
+    return models.ridge_coefficient_rows(spark, r["models"], (0.1, 1.0, 10.0))
+
+
+def run_fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = train_and_store(spark, data_dir)
+    return models.setting_scores(spark, t["results"]["random_forest"]["models"], (12, None), t["split"])
+
+
+def run_fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = train_and_store(spark, data_dir)
+    return models.setting_scores(spark, t["results"]["boosted_trees"]["models"], (4, 6), t["split"])
+
+
+def run_fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = train_and_store(spark, data_dir)
+    m = t["results"]["mlp"]["model"]
+    return spark.createDataFrame([(int(m.stages[-1].epochs_run), *models.split_maes(m, t["split"]))],
+                                 "epochs int, mae_train double, mae_val double")
+
+
+def run_grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = train_and_store(spark, data_dir)
+    rows = []
+    for name, r in t["results"].items():
+        for i, (p, s) in enumerate(zip(r["params"], r["cv_mae"])):
+            rows.append((name, p, float(s), i == r["best"]))
+    return spark.createDataFrame(rows, "modele string, params string, cv_mae double, chosen boolean")
+
+
+def run_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train_and_store(spark, data_dir)["board"].select(
+        "modele", "best_params", "mae_val", "mae_test", "rmse_test", "r2_test", "fit_seconds", "rank")
+
+
+def run_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    board = models.rank_models(train_and_store(spark, data_dir)["board"].drop("rank"), "test")
+    return board.select("modele", "mae_val", "mae_test", "rank", (F.col("rank") == 1).alias("selected"))
+
+
+def run_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, meta = models.load_model(train_and_store(spark, data_dir)["store"])
+    return spark.createDataFrame([(meta["modele"], meta["features"], meta["target"], meta["mae_val"],
+                                   meta["mae_test"], meta["rmse_test"], meta["r2_test"])],
+                                 "modele string, features array<string>, target string, mae_val double, "
+                                 "mae_test double, rmse_test double, r2_test double")
+
+
+def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.feature_importance(train_and_store(spark, data_dir)["results"]["random_forest"]["model"])
+
+
+def run_frequency_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = models.load_model(train_and_store(spark, data_dir)["store"])
+    return models.score(model, _ml_dataset(spark, data_dir)).select("trip_id", "prediction")
+
+
+def run_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = train_and_store(spark, data_dir)
+    model, _ = models.load_model(t["store"])
+    scored = models.score(model, t["split"]).withColumn("prediction", F.col("raw_prediction"))
+    return models.regression_metrics(scored)
+
+
+def run_predict_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model dataset exported as files, read back as a stream and scored."""
+    t = train_and_store(spark, data_dir)
+    work = new_work_dir(spark, "scoring_stream")
+    _ml_dataset(spark, data_dir).write.parquet(f"{work}/input")
+    return scoring_stream.score_files(spark, t["store"], f"{work}/input", ML_DATASET_SCHEMA, f"{work}/output",
+                                      f"{work}/checkpoint")
