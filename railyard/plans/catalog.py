@@ -20,7 +20,7 @@ from railyard.operators import constraints as cons
 from railyard.operators import gtfs, kpis, metrics, ml_data, models, night, queries
 from railyard.operators.star import build_star
 from railyard.plans import warehouse as wh_jobs
-from railyard.session import new_work_dir
+from railyard.session import cut_lineage, new_work_dir
 from railyard.streaming import scoring as scoring_stream
 from railyard.sources.schemas import CLEAN_TRIP_SCHEMA, ML_DATASET_SCHEMA, TRIP_COLUMNS
 from railyard.sources.files import read_csv, write_csv
@@ -217,7 +217,7 @@ def run_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- star schema
 
 def _star(spark, data_dir):
-    trips = run_clean_trips(spark, data_dir).cache()
+    trips = cut_lineage(run_clean_trips(spark, data_dir))
     return build_star(trips, RUN_TIME.date())
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from railyard.operators import constraints as cons
 from railyard.operators.gtfs import gtfs_trips
 from railyard.operators.night import night_trips
 from railyard.operators.star import STAR_TABLES, Star, build_star
+from railyard.session import cut_lineage
 from railyard.sources.schemas import TRIP_COLUMNS
 from railyard.sources.tables import read_feed, read_night
 from railyard.sources.warehouse import append_quality_runs, write_snapshot
@@ -73,7 +73,7 @@ def split_valid(star: Star) -> tuple[Star, DataFrame]:
     refused = []
     for table in STAR_TABLES:
         flagged = _flag(getattr(star, table), table, kept)
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = cut_lineage(flagged)
         kept[table] = flagged.where(F.size("_rules") == 0).drop("_rules")
         refused.append(flagged.where(F.size("_rules") > 0).select(
             F.lit(table).alias("table_name"), cons._row_key(table).alias("row_key"), F.col("_rules").alias("rules")))
@@ -100,7 +100,7 @@ def load_trips(spark: SparkSession, trips_in: DataFrame, warehouse_root: str, ru
                order=cleaning.EXPORT_ORDER, quarantine: bool = True) -> LoadResult:
     """Clean, model, audit, write a new snapshot and append one quality log row."""
     result = cleaning.clean_trips(trips_in, order)
-    trips = result.trips.persist(StorageLevel.MEMORY_AND_DISK)
+    trips = cut_lineage(result.trips)
     star = build_star(trips, run_time.date(), order)
     good, refused = split_valid(star)
     if not quarantine and refused.limit(1).count() > 0:

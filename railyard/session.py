@@ -68,3 +68,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a frame that
+    reads it back, so later plans stay small and a lost executor does not force
+    the whole upstream plan to run again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,0 +1,29 @@
+"""The Spark jobs against DuckDB statements of the same results."""
+
+import os
+
+import pytest
+
+from railyard.operators.reference_sql import statements
+from railyard.plans import catalog as C
+from tests.oracle import duck, same_rows
+
+CASES = {
+    "gtfs_service_frequency": (C.run_gtfs_service_frequency, ["service_id"]),
+    "gtfs_trips": (C.run_gtfs_trips, ["line_no"]),
+    "clean_trips": (C.run_clean_trips, ["source_file", "line_no"]),
+    "quality_report": (C.run_quality_report, ["nb_lignes_lues"]),
+    "dim_operator": (C.run_dim_operator, ["id_operateur"]),
+    "dim_station": (C.run_dim_station, ["id_gare"]),
+    "dim_line": (C.run_dim_line, ["id_ligne"]),
+    "dim_country": (C.run_dim_country, ["code_pays"]),
+    "night_trips": (C.run_night_trips, ["trip_id"]),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    d = os.path.join(data_root, folder)
+    job, key = CASES[name]
+    same_rows(job(spark, d), duck(d, statements()[name]), key)
