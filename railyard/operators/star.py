@@ -10,9 +10,11 @@ alone, whose share of rows can be most of the table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,12 +108,26 @@ class Star:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Persist ``df`` and compute it once.  Later plans then know its real size, so
+    the planner broadcasts it only when it is below the broadcast threshold and
+    shuffles it otherwise."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def build_star(clean: DataFrame, run_date: date, order=EXPORT_ORDER, names: dict = COUNTRY_NAMES) -> Star:
     """All six tables from cleaned trips.  The cleaned table is read by every
-    dimension and the fact, so callers should persist it first."""
-    ops = dim_operator(clean, order)
-    stations = dim_station(clean, order)
-    lines = dim_line(clean, ops, order)
-    sources = dim_source(clean, run_date, order)
-    return Star(pays=dim_country(clean, names), operateur=ops, gare=stations, ligne=lines,
+    dimension and the fact, so callers should persist or checkpoint it first.
+    Independent dimensions are computed side by side."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        f_ops = pool.submit(lambda: materialize(dim_operator(clean, order)))
+        f_st = pool.submit(lambda: materialize(dim_station(clean, order)))
+        f_src = pool.submit(lambda: materialize(dim_source(clean, run_date, order)))
+        f_pays = pool.submit(lambda: materialize(dim_country(clean, names)))
+        ops = f_ops.result()
+        lines = materialize(dim_line(clean, ops, order))
+        stations, sources, pays = f_st.result(), f_src.result(), f_pays.result()
+    return Star(pays=pays, operateur=ops, gare=stations, ligne=lines,
                 source_donnees=sources, desserte=fact_service(clean, ops, stations, lines, sources))

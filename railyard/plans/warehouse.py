@@ -12,14 +12,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.operators import clean as cleaning
 from railyard.operators import constraints as cons
 from railyard.operators.gtfs import gtfs_trips
 from railyard.operators.night import night_trips
-from railyard.operators.star import STAR_TABLES, Star, build_star
+from railyard.operators.star import STAR_TABLES, Star, build_star, materialize
 from railyard.session import cut_lineage
 from railyard.sources.schemas import TRIP_COLUMNS
 from railyard.sources.tables import read_feed, read_night
@@ -47,15 +49,9 @@ def _flag(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame
     if table in cons.UNIQUE_KEYS:
         keys.append(("unique", cons.UNIQUE_KEYS[table]))
     for rule, cols in keys:
-        dup = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-               .select(*[F.col(c).alias(f"_d_{c}") for c in cols], F.lit(True).alias("_dup")))
-        cond = None
-        for c in cols:
-            e = out[c].eqNullSafe(dup[f"_d_{c}"])
-            cond = e if cond is None else cond & e
-        out = (out.join(dup, cond, "left")
-               .withColumn("_rules", F.when(F.col("_dup"), F.array_append("_rules", F.lit(rule))).otherwise(F.col("_rules")))
-               .drop("_dup", *[f"_d_{c}" for c in cols]))
+        # A key held by more than one row: one windowed count per key, no join.
+        n = F.count(F.lit(1)).over(Window.partitionBy(*cols))
+        out = out.withColumn("_rules", F.when(n > 1, F.array_append("_rules", F.lit(rule))).otherwise(F.col("_rules")))
     for child_col, parent_table, parent_col in [(c, p, pc) for t, c, p, pc in cons.FOREIGN_KEYS if t == table]:
         pk = parents[parent_table].select(F.col(parent_col).alias("_p"), F.lit(True).alias("_found"))
         out = (out.join(pk, out[child_col] == pk["_p"], "left")
@@ -66,20 +62,33 @@ def _flag(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame
     return out
 
 
+# Tables whose parents are all earlier in the list; each level is audited side by side.
+AUDIT_LEVELS = (("pays", "operateur", "source_donnees"), ("gare", "ligne"), ("desserte",))
+
+
 def split_valid(star: Star) -> tuple[Star, DataFrame]:
     """Keep rows that break no rule and whose parents are kept.  Returns the kept
     star and the refused rows of every table as (table_name, row_key, rules)."""
     kept: dict[str, DataFrame] = {}
-    refused = []
-    for table in STAR_TABLES:
+    refused: dict[str, DataFrame] = {}
+
+    def audit(table):
         flagged = _flag(getattr(star, table), table, kept)
-        flagged = cut_lineage(flagged)
-        kept[table] = flagged.where(F.size("_rules") == 0).drop("_rules")
-        refused.append(flagged.where(F.size("_rules") > 0).select(
-            F.lit(table).alias("table_name"), cons._row_key(table).alias("row_key"), F.col("_rules").alias("rules")))
-    q = refused[0]
-    for r in refused[1:]:
-        q = q.unionByName(r)
+        # Dimensions are small and stay in memory; the fact's flags are checkpointed,
+        # which also keeps the plans of everything that reads it short.
+        flagged = cut_lineage(flagged) if table == "desserte" else materialize(flagged)
+        good = flagged.where(F.size("_rules") == 0).drop("_rules")
+        bad = flagged.where(F.size("_rules") > 0).select(
+            F.lit(table).alias("table_name"), cons._row_key(table).alias("row_key"), F.col("_rules").alias("rules"))
+        return table, good, bad
+
+    for level in AUDIT_LEVELS:
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for table, good, bad in pool.map(audit, level):
+                kept[table], refused[table] = good, bad
+    q = None
+    for table in STAR_TABLES:
+        q = refused[table] if q is None else q.unionByName(refused[table])
     return Star(**kept), q
 
 
@@ -99,8 +108,10 @@ class ConstraintViolation(RuntimeError):
 def load_trips(spark: SparkSession, trips_in: DataFrame, warehouse_root: str, run_time: datetime,
                order=cleaning.EXPORT_ORDER, quarantine: bool = True) -> LoadResult:
     """Clean, model, audit, write a new snapshot and append one quality log row."""
-    result = cleaning.clean_trips(trips_in, order)
-    trips = cut_lineage(result.trips)
+    normalized = cut_lineage(cleaning.deduplicated(trips_in, order))
+    result = cleaning.CleanResult(trips=cleaning.drop_incomplete(normalized).select(*order, *TRIP_COLUMNS),
+                                  report=cleaning.quality_report(trips_in, normalized), normalized=normalized)
+    trips = result.trips
     star = build_star(trips, run_time.date(), order)
     good, refused = split_valid(star)
     if not quarantine and refused.limit(1).count() > 0:
