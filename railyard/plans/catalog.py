@@ -25,7 +25,7 @@ from railyard.streaming import scoring as scoring_stream
 from railyard.sources.schemas import CLEAN_TRIP_SCHEMA, ML_DATASET_SCHEMA, TRIP_COLUMNS
 from railyard.sources.files import read_csv, write_csv
 from railyard.sources.tables import read_feed, read_night, read_table
-from railyard.sources.warehouse import (append_quality_runs, read_quality_log, read_warehouse)
+from railyard.sources.warehouse import append_quality_runs, current_snapshot, read_quality_log, read_warehouse
 
 # Foreign termini of the timetable feed in the bundled tables, by exact name.
 TABLE_TERMINI = {
@@ -335,21 +335,20 @@ def run_service_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return queries.service_view(warehouse(spark, data_dir))
 
 
-# Example search used by the catalog entries: regional services, any case of the
-# type name.
-EXAMPLE_SEARCH = {"type_train": "regional"}
+# Search parameters of the catalog entries: all left unset, which means no filter.
+DEFAULT_SEARCH: dict = {}
 
 
 def run_search_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    return queries.search_services(warehouse(spark, data_dir), **EXAMPLE_SEARCH)
+    return queries.search_services(warehouse(spark, data_dir), **DEFAULT_SEARCH)
 
 
 def run_count_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    return queries.count_services(warehouse(spark, data_dir), **EXAMPLE_SEARCH)
+    return queries.count_services(warehouse(spark, data_dir), **DEFAULT_SEARCH)
 
 
 def run_page_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    return queries.page_services(warehouse(spark, data_dir), limit=50, offset=10, **EXAMPLE_SEARCH)
+    return queries.page_services(warehouse(spark, data_dir), limit=50, offset=0, **DEFAULT_SEARCH)
 
 
 def run_service_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -580,3 +579,12 @@ def run_predict_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     _ml_dataset(spark, data_dir).write.parquet(f"{work}/input")
     return scoring_stream.score_files(spark, t["store"], f"{work}/input", ML_DATASET_SCHEMA, f"{work}/output",
                                       f"{work}/checkpoint")
+
+
+def run_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the last warehouse load refused, counted by table and broken rule."""
+    snap = current_snapshot(spark, warehouse_root(spark, data_dir))
+    refused = spark.read.parquet(f"{snap}/_{wh_jobs.QUARANTINE}")
+    return (refused.select("table_name", F.explode("rules").alias("rule"))
+            .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy(F.col("rows").desc(), "table_name", "rule"))

@@ -18,6 +18,7 @@ CASES = {
     "dim_line": (C.run_dim_line, ["id_ligne"]),
     "dim_country": (C.run_dim_country, ["code_pays"]),
     "night_trips": (C.run_night_trips, ["trip_id"]),
+    "trip_train_type": (C.run_trip_train_type, ["line_no"]),
 }
 
 
@@ -27,3 +28,20 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     d = os.path.join(data_root, folder)
     job, key = CASES[name]
     same_rows(job(spark, d), duck(d, statements()[name]), key)
+
+
+def test_operator_ranking_over_written_star(spark, sf001, tmp_path):
+    """The ranking computed by Spark equals SQL over the warehouse files it wrote."""
+    import duckdb
+    from railyard.sources.warehouse import current_snapshot
+    from railyard.operators import queries
+    root = C.warehouse_root(spark, sf001)
+    snap = current_snapshot(spark, root)
+    if snap.startswith("file:"):
+        snap = snap[len("file:"):]
+    con = duckdb.connect()
+    for t in ("desserte", "ligne", "operateur"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{snap}/{t}/*.parquet')")
+    expected = con.execute(statements()["services_by_operator_of_star"]).df()
+    got = queries.services_by_operator(C.warehouse(spark, sf001)).toPandas()
+    assert got.values.tolist() == expected.values.tolist()
