@@ -32,8 +32,3 @@ def normalize_clock(c: Column) -> Column:
     m = parse_int(_field(c, 1))
     ok = c.contains(":") & h.isNotNull() & m.between(0, 59)
     return F.when(ok, F.format_string("%02d:%02d:00", F.pmod(h, F.lit(24)), m))
-
-
-def hhmm_minutes(c: Column) -> Column:
-    """Minutes of an 'HH:MM' text."""
-    return service_minutes(c)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions.clock import hhmm_minutes
+from railyard.functions.clock import service_minutes
 from railyard.functions.geo import haversine_km
 from railyard.functions.lookups import NIGHT_EMISSION_FACTOR, NIGHT_SOURCE_LABEL, NIGHT_TRAIN_TYPE
 from railyard.functions.text import parse_decimal
@@ -51,7 +51,7 @@ def schedule(trips: DataFrame) -> DataFrame:
     dep_raw, arr_raw = F.col("origin_departure_time"), F.col("destination_arrival_time")
     dep, arr = F.substring(dep_raw, 12, 5), F.substring(arr_raw, 12, 5)
     kept = trips.where(_filled(dep_raw) & _filled(arr_raw) & (dep != "") & (arr != ""))
-    dm, am = hhmm_minutes(dep), hhmm_minutes(arr)
+    dm, am = service_minutes(dep), service_minutes(arr)
     hours = F.when(am <= dm, (am - dm) / 60.0 + 24.0).otherwise((am - dm) / 60.0)
     return kept.select("trip_key", dep.alias("departure_time"), arr.alias("arrival_time"),
                        F.bround(hours, 2).alias("duration_h"))
