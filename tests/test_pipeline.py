@@ -142,3 +142,26 @@ def test_row_audit_rules(spark, wh):
            .withColumn("id_gare_destination", F.col("id_gare_origine")).withColumn("traction", F.lit("steam")))
     rules = {r.rule for r in constraints.row_violations(bad, "desserte").collect()}
     assert {"distance_km:check", "frequence_semaine:check", "origin_ne_destination", "traction:check"} <= rules
+
+
+def test_rerun_changes_only_the_log_and_refusal_keeps_snapshot(spark, sf0001, tmp_path):
+    from railyard.plans import warehouse as W
+    from railyard.sources.warehouse import current_snapshot, read_quality_log, read_warehouse
+    root = str(tmp_path / "wh")
+    raw = C._raw(spark, sf0001)
+    t = dt.datetime(2027, 1, 1)
+    W.export_load(spark, raw, root, t)
+    first = {k: v.collect() for k, v in read_warehouse(spark, root).items()}
+    snap1 = current_snapshot(spark, root)
+    W.export_load(spark, raw, root, t)
+    second = {k: v.collect() for k, v in read_warehouse(spark, root).items()}
+    assert current_snapshot(spark, root) != snap1
+    assert {k: sorted(map(tuple, v)) for k, v in first.items()} == {k: sorted(map(tuple, v)) for k, v in second.items()}
+    log = read_quality_log(spark, root).orderBy("id_log").collect()
+    assert [r.id_log for r in log] == [1, 2] and log[0].nb_lignes_lues == raw.count()
+    snap2 = current_snapshot(spark, root)
+    # Without quarantine, rule violations (the exports have some) stop the job before it writes.
+    with pytest.raises(W.ConstraintViolation):
+        W.export_load(spark, raw, root, t + dt.timedelta(days=2), quarantine=False)
+    assert current_snapshot(spark, root) == snap2
+    assert read_quality_log(spark, root).count() == 2
