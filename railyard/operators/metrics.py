@@ -53,7 +53,9 @@ def counter_increase(samples: DataFrame) -> DataFrame:
     """Growth between consecutive samples of each counter series; a drop marks a
     restart, where the new value is the growth."""
     counters = samples.where(F.col("metric") != UP).dropDuplicates()
-    w = Window.partitionBy(*SERIES).orderBy("ts")
+    # Samples of one series at the same instant are ordered by value, the order a
+    # counter grows in, so the result does not depend on row order.
+    w = Window.partitionBy(*SERIES).orderBy("ts", "value")
     prev = F.lag("value").over(w)
     d = counters.withColumn("_prev", prev).where(F.col("_prev").isNotNull())
     return d.select("ts", *SERIES, F.when(F.col("value") < F.col("_prev"), F.col("value"))

@@ -19,6 +19,11 @@ CASES = {
     "dim_country": (C.run_dim_country, ["code_pays"]),
     "night_trips": (C.run_night_trips, ["trip_id"]),
     "trip_train_type": (C.run_trip_train_type, ["line_no"]),
+    "counter_increase": (C.run_counter_increase, ["metric", "instance", "handler", "status", "le", "ts"]),
+    "request_rate": (C.run_request_rate, ["window_start", "handler"]),
+    "error_ratio": (C.run_error_ratio, ["window_start"]),
+    "status_volume": (C.run_status_volume, ["window_start", "status"]),
+    "request_counters": (C.run_request_counters, ["metric", "handler", "status", "le", "ts"]),
 }
 
 
