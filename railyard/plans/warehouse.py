@@ -117,8 +117,8 @@ def load_trips(spark: SparkSession, trips_in: DataFrame, warehouse_root: str, ru
     if not quarantine and refused.limit(1).count() > 0:
         raise ConstraintViolation("the new star breaks warehouse rules; nothing was written")
     tables = cons.conform_star(good)
-    snapshot = write_snapshot(spark, warehouse_root, tables, committed_at=run_time)
-    refused.write.mode("overwrite").parquet(f"{snapshot}/_{QUARANTINE}")
+    snapshot = write_snapshot(spark, warehouse_root, tables, committed_at=run_time,
+                              side_tables={f"_{QUARANTINE}": refused})
     report = result.report.withColumn("date_execution", F.lit(run_time).cast("timestamp_ntz"))
     log_rows = append_quality_runs(spark, warehouse_root, report, "date_execution")
     return LoadResult(facts=good.desserte, report=result.report, quarantine=refused, snapshot=snapshot,

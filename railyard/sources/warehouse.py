@@ -57,18 +57,23 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
 
 
 def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                   committed_at: datetime | None = None) -> str:
-    """Write every table of a new snapshot (parents first), then commit it."""
+                   committed_at: datetime | None = None, side_tables: dict[str, DataFrame] | None = None) -> str:
+    """Write every table of a new snapshot (parents first), then commit it.
+    ``side_tables`` (such as refused rows) are written into the same snapshot
+    alongside the dimensions, before the commit."""
     snapshot = f"{datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
+    all_tables = {**tables, **(side_tables or {})}
+
     def write(name: str) -> None:
-        tables[name].write.mode("errorifexists").parquet(_path(root, SNAPSHOTS, snapshot, name))
+        all_tables[name].write.mode("errorifexists").parquet(_path(root, SNAPSHOTS, snapshot, name))
 
     # Dimensions are independent of each other and are written concurrently; the
     # fact, which references all of them, is written once they are complete.
     *parents, child = STAR_TABLES
-    with ThreadPoolExecutor(max_workers=len(parents)) as pool:
-        list(pool.map(write, parents))
+    first = [*parents, *(side_tables or {})]
+    with ThreadPoolExecutor(max_workers=len(first)) as pool:
+        list(pool.map(write, first))
     write(child)
     commits = _commits(spark, root)
     last = None if commits is None else commits.agg(F.max("seq")).first()[0]
