@@ -94,7 +94,8 @@ def status_volume(deltas: DataFrame, step: str = "5 minutes") -> DataFrame:
 def latency_p95(deltas: DataFrame, q: float = 0.95) -> DataFrame:
     """Quantile ``q`` per five-minute window and handler from cumulative buckets,
     interpolated linearly inside the first bucket reaching rank q * total."""
-    d = _windowed(deltas.where(F.col("metric") == DURATION_BUCKET), "5 minutes", None)
+    # A bucket series without a bound cannot place any request; it is left out.
+    d = _windowed(deltas.where((F.col("metric") == DURATION_BUCKET) & F.col("le").isNotNull()), "5 minutes", None)
     per_bound = d.groupBy("window_start", "handler", "le").agg(F.sum("delta").alias("c"))
     # One row per window and handler holding its few bucket bounds.
     g = per_bound.groupBy("window_start", "handler").agg(

@@ -24,6 +24,7 @@ CASES = {
     "error_ratio": (C.run_error_ratio, ["window_start"]),
     "status_volume": (C.run_status_volume, ["window_start", "status"]),
     "request_counters": (C.run_request_counters, ["metric", "handler", "status", "le", "ts"]),
+    "latency_p95": (C.run_latency_p95, ["window_start", "handler"]),
 }
 
 
