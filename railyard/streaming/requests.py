@@ -32,7 +32,11 @@ def _counts(events: DataFrame) -> DataFrame:
 
 def request_metrics_query(spark: SparkSession, source_dir: str, schema: StructType, output_dir: str,
                           checkpoint_dir: str, watermark: str = WINDOW, files_per_batch: int = 1):
-    """Start the stream until the files present now are read; returns the query."""
+    """Start the stream until the files present now are read; returns the query.
+
+    A file stream takes new files in modification-time order, so files must be
+    closed in arrival order: the watermark then never passes a request that
+    arrived on time."""
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir)
               .withWatermark("ts", watermark)
