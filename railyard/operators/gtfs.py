@@ -126,7 +126,7 @@ def flat_trips(schedule: DataFrame, brand_types: dict = BRAND_TRAIN_TYPES,
                termini: dict = FOREIGN_TERMINI, default_country: str = DEFAULT_COUNTRY,
                factors: dict = EMISSION_FACTORS, operator: str = GTFS_OPERATOR,
                source_label: str = GTFS_SOURCE_LABEL) -> DataFrame:
-    """The flat 18-column trip contract from scheduled rail trips."""
+    """The flat 18-column trip layout from scheduled rail trips."""
     df = with_train_type(schedule, brand_types)
     dist = distance_km(F.col("origin_lat"), F.col("origin_lon"), F.col("destination_lat"), F.col("destination_lon"))
     df = df.withColumn("distance_km", dist)

@@ -1,4 +1,4 @@
-"""Keyed night-train records to flat trips in the same contract as the timetable.
+"""Keyed night-train records to flat trips in the same layout as the timetable.
 
 The stop and agency record sets are small fixed lists joined by exact key; the
 trip records are filtered before any join.

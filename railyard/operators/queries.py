@@ -1,5 +1,5 @@
 """Warehouse queries: the denormalised service view, search, count and paging,
-reference lists and service counts.
+lookup lists and service counts.
 
 Every query reads the six warehouse tables (a dict of DataFrames).  Dimensions are
 small; the fact is joined to them by surrogate ids.  Rankings pre-aggregate the

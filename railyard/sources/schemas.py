@@ -1,4 +1,4 @@
-"""Declared schemas of the raw inputs and the flat trip contract."""
+"""Declared schemas of the raw inputs and the flat trip layout."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ MEASURE_COLUMNS = ("distance_km", "duration_h", "emission_gco2e_pkm", "total_emi
                    "frequency_per_week")
 TEXT_TRIP_COLUMNS = tuple(c for c in TRIP_COLUMNS if c not in MEASURE_COLUMNS)
 
-# The flat contract with measures as numbers.
+# The flat layout with measures as numbers.
 FLAT_TRIP_SCHEMA = _schema(*[(c, D if c in MEASURE_COLUMNS else S) for c in TRIP_COLUMNS])
 
 # Flat exports as text, with the file and line each row came from.

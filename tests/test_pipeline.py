@@ -117,7 +117,7 @@ def test_paging(wh):
     assert queries.service_by_id(wh, tid + " ").count() == 0
 
 
-def test_reference_lists(wh):
+def test_lookup_lists(wh):
     types = [r.type_train for r in queries.list_train_types(wh).collect()]
     assert len(types) == len(set(types)) and types == sorted(types)
     names = [r.nom_pays for r in queries.list_countries(wh).collect()]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from railyard.operators.reference_sql import statements
+from railyard.operators.result_sql import statements
 from railyard.plans import catalog as C
 from tests.oracle import duck, same_rows
 
@@ -30,7 +30,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_result_sql(spark, data_root, folder, name):
     d = os.path.join(data_root, folder)
     job, key = CASES[name]
     same_rows(job(spark, d), duck(d, statements()[name]), key)
