@@ -67,7 +67,7 @@ def _overflows(c: Column, precision: int, scale: int) -> Column:
     return F.abs(F.round(c, scale)) >= F.lit(10.0 ** (precision - scale))
 
 
-def _checks(table: str) -> list[tuple[str, Column]]:
+def row_rules(table: str) -> list[tuple[str, Column]]:
     rules: list[tuple[str, Column]] = []
     for c in NOT_NULL.get(table, ()):
         rules.append((f"{c}:not_null", F.col(c).isNull()))
@@ -95,7 +95,7 @@ def _row_key(table: str) -> Column:
 
 def row_violations(df: DataFrame, table: str) -> DataFrame:
     """(table_name, rule, row_key) for each failed row rule.  A NULL passes a check."""
-    failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in _checks(table)]))
+    failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in row_rules(table)]))
     return (df.select(_row_key(table).alias("row_key"), failed.alias("_failed"))
             .where(F.size("_failed") > 0)
             .select(F.lit(table).alias("table_name"), F.explode("_failed").alias("rule"), "row_key"))

@@ -44,7 +44,7 @@ def extract_sources(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 def _flag(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """Rows of ``table`` with ``_rules``: every rule the row breaks, including
     references to parent rows that are absent or refused."""
-    out = df.withColumn("_rules", F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in cons._checks(table)])))
+    out = df.withColumn("_rules", F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in cons.row_rules(table)])))
     keys = [("primary_key", cons.PRIMARY_KEYS[table])]
     if table in cons.UNIQUE_KEYS:
         keys.append(("unique", cons.UNIQUE_KEYS[table]))
