@@ -25,6 +25,10 @@ CASES = {
     "status_volume": (C.run_status_volume, ["window_start", "status"]),
     "request_counters": (C.run_request_counters, ["metric", "handler", "status", "le", "ts"]),
     "latency_p95": (C.run_latency_p95, ["window_start", "handler"]),
+    "gtfs_rail_trips": (C.run_gtfs_rail_trips, ["line_no"]),
+    "night_active_trips": (C.run_night_active_trips, ["trip_key"]),
+    "night_operator": (C.run_night_operator, ["trip_key"]),
+    "night_schedule": (C.run_night_schedule, ["trip_key"]),
 }
 
 
