@@ -18,7 +18,12 @@ def statements() -> dict[str, str]:
     # A statement may embed another as a subquery, written {name}.
     out = {}
     for name, sql in raw.items():
-        for other, body in raw.items():
-            sql = sql.replace("{" + other + "}", body.strip().rstrip(";"))
+        # Embedded statements may embed others; expand until nothing changes.
+        for _ in range(len(raw)):
+            before = sql
+            for other, body in raw.items():
+                sql = sql.replace("{" + other + "}", body.strip().rstrip(";"))
+            if sql == before:
+                break
         out[name] = sql
     return out

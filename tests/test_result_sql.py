@@ -29,6 +29,12 @@ CASES = {
     "night_active_trips": (C.run_night_active_trips, ["trip_key"]),
     "night_operator": (C.run_night_operator, ["trip_key"]),
     "night_schedule": (C.run_night_schedule, ["trip_key"]),
+    "gtfs_stop_calls": (C.run_gtfs_stop_calls, ["trip_id", "stop_sequence", "stop_id", "arrival_time"]),
+    "gtfs_trip_endpoints": (C.run_gtfs_trip_endpoints, ["trip_id"]),
+    "trip_day_night": (C.run_trip_day_night, ["trip_id"]),
+    "trip_duration": (C.run_trip_duration, ["trip_id"]),
+    "trip_distance": (C.run_trip_distance, ["trip_id"]),
+    "cross_border_routes": (C.run_cross_border_routes, ["first_line_no"]),
 }
 
 
