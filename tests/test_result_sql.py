@@ -35,6 +35,9 @@ CASES = {
     "trip_duration": (C.run_trip_duration, ["trip_id"]),
     "trip_distance": (C.run_trip_distance, ["trip_id"]),
     "cross_border_routes": (C.run_cross_border_routes, ["first_line_no"]),
+    "trip_emissions": (C.run_trip_emissions, ["line_no"]),
+    "trip_countries": (C.run_trip_countries, ["trip_id"]),
+    "gtfs_trip_schedule": (C.run_gtfs_trip_schedule, ["line_no"]),
 }
 
 
