@@ -61,12 +61,14 @@ def calibrate(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     if not 0 < positive < len(y):
         return 1.0, 0.0
     target = np.where(y > 0, (positive + 1) / (positive + 2), 1 / (len(y) - positive + 2))
-    x, beta = np.stack([z, np.ones(len(z))], 1), np.array([1.0, 0.0])
-    for _ in range(50):
+    mean, spread = z.mean(), z.std() or 1.0
+    x, beta = np.stack([(z - mean) / spread, np.ones(len(z))], 1), np.zeros(2)
+    for _ in range(100):
         p = sigmoid(x @ beta)
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
-        move = np.linalg.solve(hessian, x.T @ (target - p) - 1e-6 * beta)
-        beta = beta + np.clip(move, -5, 5)
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        move = np.linalg.solve(hessian, x.T @ (target - p) - 1e-3 * beta)
+        beta = beta + np.clip(move, -1, 1)
         if np.abs(move).max() < 1e-8:
             break
-    return float(max(beta[0], 1e-3)), float(beta[1])
+    slope = max(beta[0], 1e-3) / spread
+    return float(slope), float(beta[1] - slope * mean)

@@ -79,31 +79,32 @@ def best_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     return place, np.array(free, int)
 
 
-def drain(lengths: np.ndarray, place: np.ndarray, free: np.ndarray, room: int, patience: int = 200) -> np.ndarray:
+def drain(lengths: np.ndarray, place: np.ndarray, free: np.ndarray, room: int, patience: int = 50, exchanges: int = 5_000) -> np.ndarray:
     """Empty bins by exchanges and return the items' new bins.
 
     The emptiest bin gives its items away one by one: an item moves to a bin with room
     for it, or changes places with one or two smaller items whose bin it fills up
-    further.  A bin that can improve no more is left as it is; the search ends after
-    ``patience`` such bins in a row, or once the free room left is less than one bin.
+    further.  The search ends after ``patience`` bins in a row that could not improve,
+    after ``exchanges`` exchanges, or once the free room left is less than one bin.
     """
     place, free = place.copy(), free.copy()
     loose = np.flatnonzero(free[place] > 0)  # items of underfull bins
     stuck = np.zeros(len(free), bool)
-    failed = 0
-    while failed < patience and free[free < room].sum() >= room:
+    failed = done = 0
+    while failed < patience and done < exchanges and free[free < room].sum() >= room:
         candidates = np.where(stuck | (free == room), -1, free)
         source = int(candidates.argmax())
         if candidates[source] <= 0:
             break
-        moved = True
-        while moved and free[source] < room:
+        moved, improved = True, False
+        while moved and free[source] < room and done < exchanges:
             moved = False
             for i in sorted(loose[place[loose] == source], key=lambda k: -lengths[k]):
                 size = lengths[i]
-                others = loose[place[loose] != source]
+                # Giving to fuller bins alone raises the sum of squared fills, so this ends.
+                others = loose[(place[loose] != source) & (free[place[loose]] <= free[source])]
                 bins = place[others]
-                fits = np.where((free >= size) & (free < room), free, room + 1)
+                fits = np.where((free >= size) & (free <= free[source]), free, room + 1)
                 fits[source] = room + 1
                 back: list[int] = []
                 if fits.min() <= room:
@@ -123,9 +124,13 @@ def drain(lengths: np.ndarray, place: np.ndarray, free: np.ndarray, room: int, p
                 place[back] = source
                 free[target] -= given
                 free[source] += given
-                moved = True
+                moved = improved = True
+                done += 1
                 break
-        failed = 0 if free[source] == room else failed + 1
+        if improved:  # the other bins have changed and may improve again
+            stuck[:], failed = False, 0
+        else:
+            failed += 1
         stuck[source] = True
     return place
 
