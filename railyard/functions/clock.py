@@ -14,10 +14,10 @@ def _field(c: Column, i: int) -> Column:
 
 def service_minutes(c: Column) -> Column:
     """60*h + m from the first two ':' fields; hours may pass 23.  NULL if either
-    field is not an integer or the text has no ':'."""
+    field is not an integer, the text has no ':' or the number is out of range."""
     h = parse_int(_field(c, 0))
     m = parse_int(_field(c, 1))
-    return F.when(c.contains(":"), h * 60 + m)
+    return F.when(c.contains(":"), F.try_add(F.try_multiply(h, F.lit(60)), m))
 
 
 def leading_hour(c: Column) -> Column:

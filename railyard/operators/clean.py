@@ -99,12 +99,17 @@ class CleanResult:
     normalized: DataFrame
 
 
-def quality_report(raw: DataFrame, normalized: DataFrame) -> DataFrame:
+def quality_report(raw: DataFrame | int, normalized: DataFrame) -> DataFrame:
     """Rows read, kept, duplicates removed, missing cells and the share kept.
 
     One aggregate over a union of the raw rows (counted) and the normalised first
-    copies, so the whole report is one job with no join."""
-    read = raw.select(F.lit(1).alias("r"), F.lit(0).alias("d"), F.lit(0).alias("m"), F.lit(0).alias("k"))
+    copies, so the whole report is one job with no join.  ``raw`` may be the number of
+    rows read, where a job has counted them on the way."""
+    if isinstance(raw, int):
+        counted, one = raw, normalized.sparkSession.range(1)
+    else:
+        counted, one = 1, raw
+    read = one.select(F.lit(counted).alias("r"), F.lit(0).alias("d"), F.lit(0).alias("m"), F.lit(0).alias("k"))
     dedup = normalized.select(F.lit(0).alias("r"), F.lit(1).alias("d"), missing_cells().alias("m"),
                               is_complete().cast("int").alias("k"))
     agg = read.unionByName(dedup).agg(

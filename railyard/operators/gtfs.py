@@ -17,6 +17,7 @@ from railyard.functions.clock import leading_hour, service_minutes
 from railyard.functions.geo import haversine_km
 from railyard.functions.lookups import (BRAND_TRAIN_TYPES, DEFAULT_COUNTRY, EMISSION_FACTORS,
                                         FOREIGN_TERMINI, GTFS_OPERATOR, GTFS_SOURCE_LABEL, lookup)
+from railyard.functions.text import strip_blanks
 from railyard.functions.trips import brand_code, emission_factor, train_type_of
 
 RAIL_ROUTE_TYPE = 2
@@ -66,7 +67,7 @@ def trip_endpoints(calls: DataFrame) -> DataFrame:
         _last("arrival_time").alias("arrival_time"),
     )
     return (ends.where(F.col("origin_stop_name") != F.col("destination_stop_name"))
-            .withColumn("arrival_hour", leading_hour(F.col("arrival_time")).cast("int"))
+            .withColumn("arrival_hour", leading_hour(F.col("arrival_time")).try_cast("int"))
             .select("trip_id", "origin_stop_name", "origin_lat", "origin_lon", "departure_time",
                     "destination_stop_name", "destination_lat", "destination_lon", "arrival_time",
                     "arrival_hour"))
@@ -114,7 +115,7 @@ def distance_km(lat1, lon1, lat2, lon2):
 
 
 def duration_h(departure, arrival):
-    return F.bround((service_minutes(arrival) - service_minutes(departure)) / 60.0, 2)
+    return F.bround(F.try_subtract(service_minutes(arrival), service_minutes(departure)) / 60.0, 2)
 
 
 def emissions(train_type, distance, factors: dict = EMISSION_FACTORS):
@@ -164,3 +165,27 @@ def gtfs_trips(feed: dict, brand_types: dict = BRAND_TRAIN_TYPES, termini: dict
     freq = service_frequency(feed["feed_calendar_dates"])
     return flat_trips(trip_schedule(rail, ends, freq), brand_types, termini, default_country,
                       factors, operator, source_label)
+
+
+def station_traffic(rail: DataFrame, calls: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """Trains and calls at each station on each service day.
+
+    Stops that share a trimmed name are one station.  Trips that run on the same days
+    and call alike are counted once per service before days are attached, so the
+    calendar never meets single calls.
+    """
+    station = calls.select("trip_id", "stop_sequence", strip_blanks(F.col("stop_name")).alias("station"))
+    days = (calendar_dates.where((F.col("exception_type") == ADDED_SERVICE) & F.col("date").rlike(r"^[0-9]{8}$"))
+            .select("service_id", F.try_to_date(F.col("date"), "yyyyMMdd").alias("service_date"))
+            .where(F.col("service_date").isNotNull()).distinct())
+    per_trip = station.distinct().groupBy("trip_id", "station").agg(F.count(F.lit(1)).alias("calls"))
+    services = rail.select("trip_id", "service_id").distinct()
+    listed = services.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"), F.first("service_id").alias("service_id"))
+    single = (per_trip.join(listed.where("n = 1"), "trip_id").groupBy("service_id", "station")
+              .agg(F.count(F.lit(1)).alias("trains"), F.sum("calls").alias("calls")).join(days, "service_id"))
+    # A trip listed under several services runs once on a day that several of them serve.
+    several = (services.join(listed.where("n > 1").select("trip_id"), "trip_id", "left_semi").join(days, "service_id")
+               .select("trip_id", "service_date").distinct().join(per_trip, "trip_id"))
+    parts = single.select("service_date", "station", "trains", "calls").unionByName(
+        several.select("service_date", "station", F.lit(1).cast("bigint").alias("trains"), "calls"))
+    return parts.groupBy("service_date", "station").agg(F.sum("trains").alias("trains"), F.sum("calls").alias("calls"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.operators.queries import count_services, services_by_country, services_by_operator
+from railyard.operators.queries import services_by_country, services_by_operator
 
 TRACKED_FIELD_COUNT = 6
 
@@ -28,11 +28,8 @@ def retention_trend(log: DataFrame, runs: int = 20) -> DataFrame:
 
 
 def day_night_split(wh: dict[str, DataFrame]) -> DataFrame:
-    jour = count_services(wh, service_type="Jour").select(F.col("total").alias("jour"))
-    nuit = count_services(wh, service_type="Nuit").select(F.col("total").alias("nuit"))
-    both = jour.select("jour", F.lit(0).cast("bigint").alias("nuit")).unionByName(
-        nuit.select(F.lit(0).cast("bigint").alias("jour"), "nuit")).agg(
-        F.sum("jour").cast("bigint").alias("jour"), F.sum("nuit").cast("bigint").alias("nuit"))
+    both = wh["desserte"].agg(F.count_if(F.col("service_type") == "Jour").alias("jour"),
+                              F.count_if(F.col("service_type") == "Nuit").alias("nuit"))
     total = F.col("jour") + F.col("nuit")
     return both.select(
         "jour", "nuit", total.alias("total"),
@@ -94,3 +91,24 @@ def cross_border_routes(gtfs: DataFrame, n: int = 20, home_country: str = "FR")
         F.min("line_no").alias("first_line_no"))
     return firsts.orderBy("first_line_no").limit(n).select(
         "first_line_no", "route_name", "destination_stop_name", "destination_country")
+
+
+def corridor_balance(wh: dict[str, DataFrame]) -> DataFrame:
+    """What day and night services contribute to each link from one country to
+    another, domestic links included: services, their share of the link, weekly
+    departures, and mean distance, duration and emission."""
+    country = lambda side: wh["gare"].select(F.col("id_gare").alias(f"id_gare_{side}"), F.col("code_pays").alias(f"pays_{side}"))
+    # Stations are paired first, so the joins see each pair once and not each service.
+    pairs = wh["desserte"].groupBy("id_gare_origine", "id_gare_destination", "service_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("frequence_semaine").cast("double")).alias("f"),
+        *[x for c in ("distance_km", "duree_h", "emission_totale_gco2e")
+          for x in (F.sum(F.col(c).cast("double")).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n"))])
+    link = (pairs.join(country("origine"), "id_gare_origine").join(country("destination"), "id_gare_destination")
+            .groupBy("pays_origine", "pays_destination", "service_type").agg(
+                F.sum("n").alias("nb_dessertes"), F.sum("f").alias("departs_semaine"),
+                *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(name) for c, name in (
+                    ("distance_km", "distance_moyenne_km"), ("duree_h", "duree_moyenne_h"),
+                    ("emission_totale_gco2e", "emission_moyenne_gco2e"))]))
+    whole = F.sum("nb_dessertes").over(Window.partitionBy("pays_origine", "pays_destination"))
+    return link.select("pays_origine", "pays_destination", "service_type", "nb_dessertes", (F.col("nb_dessertes") / whole).alias("part"),
+                       "departs_semaine", "distance_moyenne_km", "duree_moyenne_h", "emission_moyenne_gco2e")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railyard.session import cut_lineage
+
 REQUESTS_TOTAL = "http_requests_total"
 DURATION_BUCKET = "http_request_duration_seconds_bucket"
 UP = "up"
@@ -31,18 +33,17 @@ def request_counters(requests: DataFrame, bounds=LATENCY_BOUNDS, every: str = "5
     """Cumulative request counts per (handler, status) and latency buckets per
     (handler, le), emitted at each sample time where the series grew."""
     reqs = requests.dropDuplicates(["request_id"]).withColumn("t", _sample_time(F.col("ts"), every))
-    totals = reqs.groupBy("handler", "status", "t").agg(F.count(F.lit(1)).cast("double").alias("inc"))
-    totals = totals.select("t", F.lit(REQUESTS_TOTAL).alias("metric"), "handler", "status",
-                           F.lit(None).cast("double").alias("le"), "inc")
-    counts = [F.sum(F.when((F.col("duration_s") <= b) if b != float("inf") else F.lit(True), 1).otherwise(0))
-              .alias(f"b{i}") for i, b in enumerate(bounds)]
-    per_sample = reqs.groupBy("handler", "t").agg(*counts)
-    stack = F.inline(F.array(*[F.struct(F.lit(float(b)).alias("le"), F.col(f"b{i}").cast("double").alias("inc"))
-                               for i, b in enumerate(bounds)]))
-    buckets = (per_sample.select("handler", "t", stack).where(F.col("inc") > 0)
-               .select("t", F.lit(DURATION_BUCKET).alias("metric"), "handler",
-                       F.lit(None).cast("string").alias("status"), "le", "inc"))
-    series = totals.unionByName(buckets)
+    within = [F.count(F.lit(1)) if b == float("inf") else F.count_if(F.col("duration_s") <= b) for b in bounds]
+    samples = reqs.groupBy("handler", "status", "t").agg(F.count(F.lit(1)).alias("n"), F.array(*within).alias("within"))
+    # Both kinds of series come from these few rows: counts by status, and latency
+    # buckets summed over the statuses.
+    row = lambda metric, status, le, inc: F.struct(
+        F.lit(metric).alias("metric"), status.cast("string").alias("status"), F.lit(le).cast("double").alias("le"),
+        inc.cast("double").alias("inc"))
+    rows = [row(REQUESTS_TOTAL, F.col("status"), None, F.col("n")),
+            *[row(DURATION_BUCKET, F.lit(None), float(b), F.col("within")[i]) for i, b in enumerate(bounds)]]
+    series = (samples.select("t", "handler", F.inline(F.array(*rows))).where(F.col("inc") > 0)
+              .groupBy("t", "metric", "handler", "status", "le").agg(F.sum("inc").alias("inc")))
     w = (Window.partitionBy("metric", "handler", "status", "le").orderBy("t")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return series.select(F.col("t").alias("ts"), "metric", "handler", "status", "le",
@@ -115,3 +116,29 @@ def latency_p95(deltas: DataFrame, q: float = 0.95) -> DataFrame:
            .otherwise(interp))
     return g.select("window_start", "handler", F.coalesce(F.col("total"), F.lit(0.0)).alias("total"),
                     p95.alias("p95_s"))
+
+
+def outage_report(requests: DataFrame, samples: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Longest runs of adjacent five-minute windows in which at least ``threshold`` of
+    the requests failed with a 5xx status, the handler with most errors in each, and
+    the share of ``up`` samples that found the process alive."""
+    width = F.expr("INTERVAL 5 MINUTES")
+    failed = F.col("status").rlike("^5..$")
+    counts = cut_lineage(requests.dropDuplicates(["request_id"]).groupBy(F.window("ts", "5 minutes").start.alias("w"), "handler")
+                         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(failed).alias("errors")))
+    windows = (counts.groupBy("w").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+               .withColumn("ratio", F.col("errors") / F.col("requests")).where(F.col("ratio") >= threshold))
+    # One row per window: a run goes on while the window before is exactly five minutes earlier.
+    order = Window.orderBy("w")
+    begins = F.when(F.lag("w").over(order) + width == F.col("w"), 0).otherwise(1)
+    runs = windows.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
+    outages = runs.groupBy("run").agg(
+        F.min("w").alias("outage_start"), (F.max("w") + width).alias("outage_end"), F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors_5xx"), F.max("ratio").alias("peak_error_ratio"))
+    worst = (counts.join(runs.select("w", "run"), "w").groupBy("run", "handler").agg(F.sum("errors").alias("errors"))
+             .groupBy("run").agg(F.min_by("handler", F.struct(-F.col("errors"), F.col("handler"))).alias("worst_handler")))
+    ups = samples.where(F.col("metric") == UP).dropDuplicates().select("ts", "value")
+    alive = (outages.join(ups, (F.col("ts") >= F.col("outage_start")) & (F.col("ts") < F.col("outage_end")))
+             .groupBy("run").agg(F.avg((F.col("value") == 1).cast("double")).alias("up_ratio")))
+    return outages.join(worst, "run").join(alive, "run", "left").select(
+        "outage_start", "outage_end", "requests", "errors_5xx", "peak_error_ratio", "worst_handler", "up_ratio")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railyard.operators.star import materialize
+
 NUMERIC = ("distance_km", "duree_h", "frequence_semaine")
 CATEGORICAL = ("service_type", "type_train", "nom_operateur", "pays_origine", "pays_destination",
                "trajet_domestique")
@@ -61,21 +63,16 @@ def fold_column(seed: int = SEED, folds: int = 3) -> Column:
     return hash_bucket(F.col("trip_id"), f"{seed}:fold:", folds)
 
 
-def _quartiles(c: str, exact: bool) -> list[Column]:
-    ps = [0.25, 0.5, 0.75]
-    q = F.percentile(c, F.lit(ps)) if exact else F.percentile_approx(c, ps, 10000)
-    return [q[i].alias(f"q{int(p * 100)}") for i, p in enumerate(ps)]
-
-
 def _numeric_profile(ds: DataFrame, exact: bool) -> DataFrame:
-    parts = None
+    """One row per number column, from one aggregate over the dataset."""
+    ps, measures = [0.25, 0.5, 0.75], []
     for c in NUMERIC:
-        agg = ds.select(F.col(c).cast("double").alias("x")).agg(
-            F.count("x").alias("count"), F.mean("x").alias("mean"), F.stddev_samp("x").alias("std"),
-            F.min("x").alias("min"), *_quartiles("x", exact), F.max("x").alias("max"))
-        agg = agg.select(F.lit(c).alias("column_name"), "*")
-        parts = agg if parts is None else parts.unionByName(agg)
-    return parts
+        x = F.col(c).cast("double")
+        q = F.percentile(x, F.lit(ps)) if exact else F.percentile_approx(x, ps, 10000)
+        measures.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(x).alias("count"), F.mean(x).alias("mean"), F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"), *[q[i].alias(f"q{int(p * 100)}") for i, p in enumerate(ps)], F.max(x).alias("max")))
+    return ds.agg(F.array(*measures).alias("columns")).select(F.inline("columns"))
 
 
 def dataset_profile(ds: DataFrame) -> DataFrame:
@@ -162,6 +159,9 @@ def one_hot_features(split: DataFrame, features=CATEGORICAL) -> DataFrame:
     cats = long.where((F.col("split") == "train") & F.col("value").isNotNull()).select("feature", "value").distinct()
     # A window per feature over its distinct categories only.
     cats = cats.withColumn("slot", (F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1).cast("int"))
-    widths = cats.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("width"))
+    # Known at their real size, few categories are broadcast, so a category that most
+    # rows share is not shuffled into one task.  The widths are one row per feature.
+    cats = materialize(cats)
+    widths = F.broadcast(cats.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("width")))
     j = long.join(cats, ["feature", "value"], "left").join(widths, "feature", "left")
     return j.select("trip_id", "feature", "slot", F.coalesce(F.col("width"), F.lit(0)).alias("width"))

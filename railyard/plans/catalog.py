@@ -18,6 +18,7 @@ from railyard.functions.lookups import BRAND_TRAIN_TYPES
 from railyard.operators import clean as cleaning
 from railyard.operators import constraints as cons
 from railyard.operators import gtfs, kpis, metrics, ml_data, models, night, queries
+from railyard.operators import reference, star
 from railyard.operators.star import build_star
 from railyard.plans import warehouse as wh_jobs
 from railyard.session import cut_lineage, new_work_dir
@@ -37,7 +38,7 @@ TABLE_TERMINI = {
 # Run time stamped on warehouse loads started from the catalog.
 RUN_TIME = datetime(2027, 1, 10, 0, 0, 0)
 
-_warehouses: dict[tuple[int, str], str] = {}
+_warehouses: dict[tuple[str, str], str] = {}
 
 
 # ---------------------------------------------------------------- timetable feed
@@ -216,29 +217,33 @@ def run_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- star schema
 
+def _clean(spark, data_dir):
+    return cut_lineage(run_clean_trips(spark, data_dir))
+
+
 def _star(spark, data_dir):
-    trips = cut_lineage(run_clean_trips(spark, data_dir))
-    return build_star(trips, RUN_TIME.date())
+    return build_star(_clean(spark, data_dir), RUN_TIME.date())
 
 
 def run_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).pays
+    return star.dim_country(_clean(spark, data_dir))
 
 
 def run_dim_operator(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).operateur
+    return star.dim_operator(_clean(spark, data_dir))
 
 
 def run_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).gare
+    return star.dim_station(_clean(spark, data_dir))
 
 
 def run_dim_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).ligne
+    trips = _clean(spark, data_dir)
+    return star.dim_line(trips, star.dim_operator(trips))
 
 
 def run_dim_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).source_donnees
+    return star.dim_source(_clean(spark, data_dir), RUN_TIME.date())
 
 
 def run_fact_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,12 +268,12 @@ def load_exports(spark: SparkSession, data_dir: str) -> wh_jobs.LoadResult:
     """Run ``export_load`` on the folder's flat exports into a new warehouse."""
     root = new_work_dir(spark, "warehouse")
     result = wh_jobs.export_load(spark, _raw(spark, data_dir), root, RUN_TIME)
-    _warehouses[(id(spark), data_dir)] = root
+    _warehouses[(spark.sparkContext.applicationId, data_dir)] = root
     return result
 
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _warehouses:
         load_exports(spark, data_dir)
     return _warehouses[key]
@@ -282,20 +287,40 @@ def run_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_exports(spark, data_dir).facts
 
 
+def _etl(spark, data_dir) -> wh_jobs.LoadResult:
+    return wh_jobs.warehouse_etl(spark, data_dir, new_work_dir(spark, "warehouse_etl"), RUN_TIME, termini=TABLE_TERMINI)
+
+
 def run_warehouse_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "warehouse_etl")
-    return wh_jobs.warehouse_etl(spark, data_dir, root, RUN_TIME, termini=TABLE_TERMINI).facts
+    return _etl(spark, data_dir).facts
+
+
+def run_corridor_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshot = _etl(spark, data_dir).snapshot
+    return kpis.corridor_balance({t: spark.read.parquet(f"{snapshot}/{t}") for t in ("gare", "desserte")})
+
+
+def run_operator_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home country of each operator that the whole warehouse job writes."""
+    operators = spark.read.parquet(f"{_etl(spark, data_dir).snapshot}/operateur")
+    return reference.operator_country(operators, read_table(spark, data_dir, "night_agencies"))
+
+
+def run_station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reference.station_coordinates(read_table(spark, data_dir, "feed_stops"), read_table(spark, data_dir, "night_stops"), TABLE_TERMINI)
+
+
+def run_station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gtfs.station_traffic(_rail(spark, data_dir), _calls(spark, data_dir), read_table(spark, data_dir, "feed_calendar_dates"))
 
 
 def run_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a warehouse twice from the same exports; returns the row count of
-    every table of the current snapshot."""
+    """Refresh a warehouse from the exports; returns the row count of every table of
+    the current snapshot."""
     root = new_work_dir(spark, "warehouse_refresh")
-    wh_jobs.export_load(spark, _raw(spark, data_dir), root, RUN_TIME)
-    wh_jobs.export_load(spark, _raw(spark, data_dir), root, RUN_TIME)
-    tables = read_warehouse(spark, root)
+    wh_jobs.refresh_warehouse(spark, _raw(spark, data_dir), root, RUN_TIME)
     out = None
-    for name, df in tables.items():
+    for name, df in read_warehouse(spark, root).items():
         c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         out = c if out is None else out.unionByName(c)
     return out
@@ -453,7 +478,6 @@ def run_ml_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model dataset written as CSV with a header and read back with its schema."""
     path = new_work_dir(spark, "ml_dataset_csv")
     write_csv(_ml_dataset(spark, data_dir), path)
-    write_csv(_ml_dataset(spark, data_dir), path)
     return read_csv(spark, path, ML_DATASET_SCHEMA)
 
 
@@ -485,16 +509,30 @@ def run_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml_data.one_hot_features(_split(spark, data_dir))
 
 
-_trained: dict[tuple[int, str], dict] = {}
+_fitted: dict[tuple[str, str], dict] = {}
+_trained: dict[tuple[str, str], dict] = {}
+
+
+def fitted(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, dict]:
+    """The split dataset and the search results of the named candidates (default: all).
+    Each candidate is trained when it is first asked for in a session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    done = _fitted.setdefault(key, {})
+    if "split" not in done:
+        done["split"], done["results"] = _split(spark, data_dir), {}
+    missing = [n for n in names or models.candidates() if n not in done["results"]]
+    if missing:
+        done["results"].update(models.train_candidates(done["split"], missing))
+    return done["split"], done["results"]
 
 
 def train_and_store(spark: SparkSession, data_dir: str) -> dict:
     """Search, compare and store the winner once per session and data folder."""
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     if key in _trained:
         return _trained[key]
-    split = _split(spark, data_dir)
-    results = models.train_candidates(split)
+    split, results = fitted(spark, data_dir)
+    results = {n: results[n] for n in models.candidates()}
     board = models.leaderboard_rows(spark, results, split).persist()
     root = new_work_dir(spark, "models")
     write_csv(board, f"{root}/leaderboard")
@@ -508,24 +546,24 @@ def train_and_store(spark: SparkSession, data_dir: str) -> dict:
 
 
 def run_fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = train_and_store(spark, data_dir)["results"]["ridge"]
-    return models.ridge_coefficient_rows(spark, r["models"], (0.1, 1.0, 10.0))
+    _, results = fitted(spark, data_dir, "ridge")
+    return models.ridge_coefficient_rows(spark, results["ridge"]["models"], (0.1, 1.0, 10.0))
 
 
 def run_fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = train_and_store(spark, data_dir)
-    return models.setting_scores(spark, t["results"]["random_forest"]["models"], (12, None), t["split"])
+    split, results = fitted(spark, data_dir, "random_forest")
+    return models.setting_scores(spark, results["random_forest"]["models"], (12, None), split)
 
 
 def run_fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = train_and_store(spark, data_dir)
-    return models.setting_scores(spark, t["results"]["boosted_trees"]["models"], (4, 6), t["split"])
+    split, results = fitted(spark, data_dir, "boosted_trees")
+    return models.setting_scores(spark, results["boosted_trees"]["models"], (4, 6), split)
 
 
 def run_fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = train_and_store(spark, data_dir)
-    m = t["results"]["mlp"]["model"]
-    return spark.createDataFrame([(int(m.stages[-1].epochs_run), *models.split_maes(m, t["split"]))],
+    split, results = fitted(spark, data_dir, "mlp")
+    m = results["mlp"]["model"]
+    return spark.createDataFrame([(int(m.stages[-1].epochs_run), *models.split_maes(m, split))],
                                  "epochs int, mae_train double, mae_val double")
 
 
@@ -588,3 +626,13 @@ def run_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (refused.select("table_name", F.explode("rules").alias("rule"))
             .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows"))
             .orderBy(F.col("rows").desc(), "table_name", "rule"))
+
+
+def run_quarantined_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that the export load refused, with all columns and the rules they break."""
+    snap = current_snapshot(spark, warehouse_root(spark, data_dir))
+    return spark.read.parquet(f"{snap}/_{wh_jobs.REFUSED_TRIPS}")
+
+
+def run_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.outage_report(read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "metric_samples"))

@@ -14,7 +14,7 @@ from datetime import datetime
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.operators import clean as cleaning
@@ -28,6 +28,7 @@ from railyard.sources.tables import read_feed, read_night
 from railyard.sources.warehouse import append_quality_runs, write_snapshot
 
 QUARANTINE = "quarantine"
+REFUSED_TRIPS = "refused_trips"
 
 
 def stack_sources(gtfs: DataFrame, night: DataFrame) -> DataFrame:
@@ -66,10 +67,12 @@ def _flag(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame
 AUDIT_LEVELS = (("pays", "operateur", "source_donnees"), ("gare", "ligne"), ("desserte",))
 
 
-def split_valid(star: Star) -> tuple[Star, DataFrame]:
+def split_valid(star: Star) -> tuple[Star, DataFrame, dict[str, DataFrame]]:
     """Keep rows that break no rule and whose parents are kept.  Returns the kept
-    star and the refused rows of every table as (table_name, row_key, rules)."""
+    star, the refused rows of every table as (table_name, row_key, rules), and every
+    table with its rows' ``_rules``."""
     kept: dict[str, DataFrame] = {}
+    audited: dict[str, DataFrame] = {}
     refused: dict[str, DataFrame] = {}
 
     def audit(table):
@@ -80,16 +83,41 @@ def split_valid(star: Star) -> tuple[Star, DataFrame]:
         good = flagged.where(F.size("_rules") == 0).drop("_rules")
         bad = flagged.where(F.size("_rules") > 0).select(
             F.lit(table).alias("table_name"), cons._row_key(table).alias("row_key"), F.col("_rules").alias("rules"))
-        return table, good, bad
+        return table, good, bad, flagged
 
     for level in AUDIT_LEVELS:
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
-            for table, good, bad in pool.map(audit, level):
-                kept[table], refused[table] = good, bad
+            for table, good, bad, flagged in pool.map(audit, level):
+                kept[table], refused[table], audited[table] = good, bad, flagged
     q = None
     for table in STAR_TABLES:
         q = refused[table] if q is None else q.unionByName(refused[table])
-    return Star(**kept), q
+    return Star(**kept), q, audited
+
+
+def refused_trips(trips: DataFrame, audited: dict[str, DataFrame]) -> DataFrame:
+    """The trips whose service row was refused, with all their columns and ``rules``:
+    the rules that the row and the dimension rows it refers to break, as table.rule in
+    sorted order."""
+    def broken(table: str) -> Column:
+        own = F.filter("_rules", lambda r: ~r.startswith("foreign_key:"))  # refused parents name their own rules
+        return F.transform(own, lambda r: F.concat(F.lit(f"{table}."), r))
+
+    def ruled(table: str, key: str, parent: DataFrame | None = None, parent_key: str = "") -> DataFrame:
+        rows = audited[table].where(F.size("_rules") > 0).withColumn("_own", broken(table))
+        if parent is not None:
+            rows = rows.join(parent.withColumnRenamed("_key", parent_key), parent_key, "left")
+            rows = rows.withColumn("_own", F.concat("_own", F.coalesce("_found", F.array().cast("array<string>")))).drop("_found")
+        return rows.select(F.col(key).alias("_key"), F.col("_own").alias("_found")).dropDuplicates(["_key"])
+
+    lines = ruled("ligne", "id_ligne", ruled("operateur", "id_operateur"), "id_operateur")
+    stations = ruled("gare", "id_gare", ruled("pays", "code_pays"), "code_pays")
+    facts = audited["desserte"].where(F.size("_rules") > 0).withColumn("rules", broken("desserte"))
+    for key, parent in (("id_ligne", lines), ("id_gare_origine", stations), ("id_gare_destination", stations),
+                        ("id_source", ruled("source_donnees", "id_source"))):
+        facts = facts.join(parent, facts[key] == parent["_key"], "left").withColumn(
+            "rules", F.concat("rules", F.coalesce("_found", F.array().cast("array<string>")))).drop("_key", "_found")
+    return trips.join(facts.select("trip_id", F.array_sort(F.array_distinct("rules")).alias("rules")), "trip_id").select(*trips.columns, "rules")
 
 
 @dataclass
@@ -98,31 +126,37 @@ class LoadResult:
     report: DataFrame
     quarantine: DataFrame
     snapshot: str
-    log_rows: DataFrame
+    log_rows: DataFrame | None = None
 
 
 class ConstraintViolation(RuntimeError):
     pass
 
 
-def load_trips(spark: SparkSession, trips_in: DataFrame, warehouse_root: str, run_time: datetime,
-               order=cleaning.EXPORT_ORDER, quarantine: bool = True) -> LoadResult:
-    """Clean, model, audit, write a new snapshot and append one quality log row."""
-    normalized = cut_lineage(cleaning.deduplicated(trips_in, order))
-    result = cleaning.CleanResult(trips=cleaning.drop_incomplete(normalized).select(*order, *TRIP_COLUMNS),
-                                  report=cleaning.quality_report(trips_in, normalized), normalized=normalized)
-    trips = result.trips
+def refresh_warehouse(spark: SparkSession, trips_in: DataFrame, warehouse_root: str, run_time: datetime,
+                      order=cleaning.EXPORT_ORDER, quarantine: bool = True) -> LoadResult:
+    """Clean, model and audit trips and write them as a new snapshot.  The quality log
+    is left alone."""
+    rows_read = Observation()
+    normalized = cut_lineage(cleaning.deduplicated(trips_in.observe(rows_read, F.count(F.lit(1)).alias("n")), order))
+    trips = cleaning.drop_incomplete(normalized).select(*order, *TRIP_COLUMNS)
     star = build_star(trips, run_time.date(), order)
-    good, refused = split_valid(star)
+    good, refused, audited = split_valid(star)
     if not quarantine and refused.limit(1).count() > 0:
         raise ConstraintViolation("the new star breaks warehouse rules; nothing was written")
-    tables = cons.conform_star(good)
-    snapshot = write_snapshot(spark, warehouse_root, tables, committed_at=run_time,
-                              side_tables={f"_{QUARANTINE}": refused})
+    snapshot = write_snapshot(spark, warehouse_root, cons.conform_star(good), committed_at=run_time,
+                              side_tables={f"_{QUARANTINE}": refused, f"_{REFUSED_TRIPS}": refused_trips(trips, audited)})
+    return LoadResult(facts=good.desserte, report=cleaning.quality_report(rows_read.get["n"], normalized), quarantine=refused,
+                      snapshot=snapshot)
+
+
+def load_trips(spark: SparkSession, trips_in: DataFrame, warehouse_root: str, run_time: datetime,
+               order=cleaning.EXPORT_ORDER, quarantine: bool = True) -> LoadResult:
+    """Refresh the warehouse and append one quality log row."""
+    result = refresh_warehouse(spark, trips_in, warehouse_root, run_time, order, quarantine)
     report = result.report.withColumn("date_execution", F.lit(run_time).cast("timestamp_ntz"))
-    log_rows = append_quality_runs(spark, warehouse_root, report, "date_execution")
-    return LoadResult(facts=good.desserte, report=result.report, quarantine=refused, snapshot=snapshot,
-                      log_rows=log_rows)
+    result.log_rows = append_quality_runs(spark, warehouse_root, report, "date_execution")
+    return result
 
 
 def export_load(spark: SparkSession, raw: DataFrame, warehouse_root: str, run_time: datetime,

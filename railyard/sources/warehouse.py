@@ -40,11 +40,16 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists.  Storage that does not answer raises an error and is never
+    taken for a missing table."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(file)
+
+
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).json(_path(root, COMMITS))
-    except Exception:
-        return None
+    path = _path(root, COMMITS)
+    return spark.read.schema(COMMIT_SCHEMA).json(path) if _exists(spark, path) else None
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
@@ -92,10 +97,10 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def read_quality_log(spark: SparkSession, root: str) -> DataFrame:
     """The quality log; empty before the first run."""
-    try:
-        return spark.read.schema(QUALITY_LOG_SCHEMA).parquet(_path(root, QUALITY_LOG))
-    except Exception:
+    path = _path(root, QUALITY_LOG)
+    if not _exists(spark, path):
         return spark.createDataFrame([], QUALITY_LOG_SCHEMA)
+    return spark.read.schema(QUALITY_LOG_SCHEMA).parquet(path)
 
 
 def append_quality_runs(spark: SparkSession, root: str, reports: DataFrame, run_time_col: str,
