@@ -40,17 +40,38 @@ class Adam:
         self.w -= self.rate * (self.m / (1 - 0.9 ** self.t)) / (np.sqrt(self.v / (1 - 0.99 ** self.t)) + 1e-9)
 
 
-def fit_logistic(rows: np.ndarray, features: np.ndarray, values: np.ndarray, y: np.ndarray, size: int,
-                 epochs: int = 80, rate: float = 0.3, decay: float = 1e-6) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression on sparse (row, feature, value)
-    entries."""
+class Entries:
+    """A sparse matrix as (row, feature, value) entries.  Products go through it in
+    steps, so they need little memory beside the entries."""
+
+    def __init__(self, rows: np.ndarray, features: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+        self.rows, self.features, self.values = rows.astype(np.int32), features.astype(np.int32), values.astype(np.float32)
+        self.shape = shape
+
+    def _sum(self, into: np.ndarray, take: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        total = np.zeros(size)
+        for at in range(0, len(into), 1 << 19):
+            part = slice(at, at + (1 << 19))
+            total += np.bincount(into[part], weights[take[part]] * self.values[part], size)
+        return total
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """One sum for each row."""
+        return self._sum(self.rows, self.features, weights, self.shape[0])
+
+    def back(self, errors: np.ndarray) -> np.ndarray:
+        """One sum for each feature."""
+        return self._sum(self.features, self.rows, errors, self.shape[1])
+
+
+def fit_logistic(entries: Entries, y: np.ndarray, epochs: int = 80, rate: float = 0.3,
+                 decay: float = 1e-6) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression."""
+    size = entries.shape[1]
     model, n = Adam(size + 1, rate), max(len(y), 1)
     for _ in range(epochs):
-        z = np.bincount(rows, model.w[features] * values, len(y)) + model.w[size]
-        error = (sigmoid(z) - y) / n
-        gradient = np.bincount(features, error[rows] * values, size + 1) + decay * model.w
-        gradient[size] = error.sum()
-        model.step(gradient)
+        error = (sigmoid(entries.dot(model.w[:size]) + model.w[size]) - y) / n
+        model.step(np.append(entries.back(error), error.sum()) + decay * np.append(model.w[:size], 0))
     return model.w[:size].astype(np.float32), float(model.w[size])
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .learning import calibrate, fit_logistic, labelled_sample, sigmoid
+from .learning import Entries, calibrate, fit_logistic, labelled_sample, sigmoid
 from .text_arrays import LINE, WORD, TextBlock, lists, map_texts, repeated, shingles
 
 WORD_SLOTS, TRIGRAM_SLOTS = 1 << 18, 1 << 16
@@ -68,14 +68,13 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: in
         return QualityModel(np.zeros(size, np.float32), 0.0)
     y = rows["_label"].to_numpy().astype(np.float64)
     counts = pa.compute.list_value_length(rows["features"]).to_numpy()
-    owner = np.repeat(np.arange(len(y)), counts)
-    features = rows["features"].combine_chunks().flatten().to_numpy()
-    values = rows["weights"].combine_chunks().flatten().to_numpy()
+    owner = np.repeat(np.arange(len(y), dtype=np.int32), counts)
+    features, values = (rows[c].combine_chunks().flatten().to_numpy() for c in ("features", "weights"))
+    del rows
     aside = np.arange(len(y)) % 5 == 4
-    seen = ~aside[owner]
-    place = np.cumsum(~aside) - 1
-    weights, intercept = fit_logistic(place[owner[seen]], features[seen], values[seen], y[~aside], size)
-    z = np.bincount(owner, weights[features] * values, len(y)) + intercept
+    seen, place = ~aside[owner], np.cumsum(~aside) - 1
+    weights, intercept = fit_logistic(Entries(place[owner[seen]], features[seen], values[seen], (int((~aside).sum()), size)), y[~aside])
+    z = Entries(owner, features, values, (len(y), size)).dot(weights) + intercept
     return QualityModel(weights, intercept, *calibrate(z[aside], y[aside]))
 
 

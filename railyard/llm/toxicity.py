@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from .learning import Adam, labelled_sample, sigmoid
+from .learning import Adam, Entries, labelled_sample, sigmoid
 from .text_arrays import LETTERS, TextBlock, lists, map_texts, mix
 
 SLOTS = 1 << 18
@@ -70,22 +70,20 @@ def fit_noisy_or(texts: np.ndarray, sentences: np.ndarray, features: np.ndarray,
     scale = evidence(texts[sentences], features, y)
     strong = np.abs(scale) > 0.3
     used = strong[features]
-    sentences, features = sentences[used], features[used]
+    features = features[used]
+    entries = Entries(sentences[used], features, scale[features], (len(texts), SLOTS))
     model = Adam(SLOTS + 1, rate)
     model.w[SLOTS] = -4.0
-    values = scale[features]
     for _ in range(epochs):
-        z = np.bincount(sentences, model.w[features] * values, len(texts)) + model.w[SLOTS]
+        z = entries.dot(model.w[:SLOTS]) + model.w[SLOTS]
         clean = np.bincount(texts, np.logaddexp(0, z), len(y))  # minus the log of the chance that all are clean
         odds = 1 / np.expm1(np.clip(clean, 1e-9, 50))
         error = sigmoid(z) * np.where(y > 0, -odds, 1.0)[texts] / max(len(y), 1)
-        gradient = np.bincount(features, error[sentences] * values, SLOTS + 1) + decay * model.w
-        gradient[SLOTS] = error.sum()
-        model.step(gradient)
+        model.step(np.append(entries.back(error), error.sum()) + decay * np.append(model.w[:SLOTS], 0))
     return ToxicityModel((model.w[:SLOTS] * np.where(strong, scale, 0)).astype(np.float32), float(model.w[SLOTS]))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 4_000, where: Column | None = None,
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 6_000, where: Column | None = None,
           key: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Fit the sentence model on at most ``sample`` labelled documents among those
     that ``where`` admits.  Without a label every sentence counts as nearly clean."""
