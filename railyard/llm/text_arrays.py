@@ -41,16 +41,25 @@ def unit(h: np.ndarray) -> np.ndarray:
     return (h >> np.uint64(11)).astype(np.float64) * 2.0 ** -53
 
 
-_powers: dict[int, np.ndarray] = {}
+class _Powers:
+    """The powers of a number modulo 2**64, kept as far as they were needed.  Tasks are
+    sent the number alone."""
 
+    def __init__(self, base: int):
+        self.base, self.table = base, np.zeros(0, np.uint64)
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    if base not in _powers or len(_powers[base]) < n:
-        table = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        table[0] = 1
-        _powers[base] = np.multiply.accumulate(table)
-    return _powers[base][:n]
+    def __reduce__(self):
+        return _Powers, (self.base,)
+
+    def upto(self, n: int) -> np.ndarray:
+        if len(self.table) < n:
+            table = np.full(max(n, BLOCK_BYTES + 1), self.base, np.uint64)
+            table[0] = 1
+            self.table = np.multiply.accumulate(table)
+        return self.table[:n]
+
+
+_UP, _DOWN = _Powers(_BASE), _Powers(_INVERSE)
 
 
 class TextBlock:
@@ -108,11 +117,11 @@ class Runs:
         """A hash of the coded bytes of each range; equal bytes give equal hashes
         wherever they lie."""
         if self._sums is None:
-            terms = _VALUES[self._coded] * _power_table(_BASE, len(self._coded))
+            terms = _VALUES[self._coded] * _UP.upto(len(self._coded))
             self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
         starts = self.starts if starts is None else starts
         ends = self.ends if ends is None else ends
-        return mix((self._sums[ends] - self._sums[starts]) * _power_table(_INVERSE, len(self._coded) + 1)[starts])
+        return mix((self._sums[ends] - self._sums[starts]) * _DOWN.upto(len(self._coded) + 1)[starts])
 
 
 def shingles(words: Runs, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
