@@ -127,7 +127,7 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
     return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
 
 
-def search(vectors: DataFrame, queries: Column, k: int = 20, share: float = 0.96, part_size: int = 1_000, max_parts: int = 256,
+def search(vectors: DataFrame, queries: Column, k: int = 20, share: float = 0.96, part_size: int = 4_000, max_parts: int = 256,
            sample: int = 12_000, block: int = 8_000, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each row that ``queries`` selects, the k
     other rows found with the largest inner product, ties to the smaller id.
