@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from railyard.session import cut_lineage
 
+from .stored import stored
+
 WHITE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -54,7 +56,9 @@ def plan_sources(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epo
     source_size, target, ``epochs`` (whole repetitions), ``cut`` (documents with a
     lower ticket are taken once more) and ``share`` (the part of the document at the
     cut).  Tickets are summed in 1,024 ranges first, and only the range with the cut is
-    put in order, so no source passes through one task.
+    put in order, so no source passes through one task.  Small tables are written out
+    before they meet the documents: with their size known, they are broadcast when they
+    fit, and a large source is not dealt to one task.
     """
     ranges = cut_lineage(sizes.groupBy("source", F.shiftright("ticket", 54).alias("range")).agg(F.sum("size").alias("size")))
     sources = ranges.groupBy("source").agg(F.sum("size").alias("size"))
@@ -67,17 +71,17 @@ def plan_sources(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epo
     same = F.col("source").eqNullSafe(F.col("_source"))
     order = Window.partitionBy("source").orderBy("range")
     reached = F.sum("size").over(order)
-    at_cut = (ranges.withColumn("_before", reached - F.col("size")).join(plan.select("_source", "more"), same)
-              .filter((F.col("_before") < F.col("more")) & (F.col("_before") + F.col("size") >= F.col("more")))
-              .select("_source", "range", "_before", "more"))
+    at_cut = stored(ranges.withColumn("_before", reached - F.col("size")).join(plan.select("_source", "more"), same)
+                    .filter((F.col("_before") < F.col("more")) & (F.col("_before") + F.col("size") >= F.col("more")))
+                    .select("_source", "range", "_before", "more"), "source-cuts")
     inside = (sizes.groupBy("source", "ticket").agg(F.sum("size").alias("size")).withColumn("_range", F.shiftright("ticket", 54))
               .join(at_cut, same & (F.col("_range") == F.col("range"))))
     upto = F.col("_before") + F.sum("size").over(Window.partitionBy("source").orderBy("ticket"))
     cuts = (inside.withColumn("_upto", upto).filter((F.col("_upto") >= F.col("more")) & (F.col("_upto") - F.col("size") < F.col("more")))
             .select(F.col("_source").alias("_cut_source"), F.col("ticket").alias("cut"),
                     ((F.col("more") - F.col("_upto") + F.col("size")) / F.col("size")).alias("share")))
-    return plan.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left").select(
-        "_source", "source_size", "target", "epochs", "cut", "share")
+    return stored(plan.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left").select(
+        "_source", "source_size", "target", "epochs", "cut", "share"), "source-plan")
 
 
 def extra_words() -> Column:
