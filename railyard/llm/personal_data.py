@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from railyard.session import cut_lineage
 
+from .stored import stored
 from .text_arrays import TextBlock, map_texts
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
@@ -128,7 +129,8 @@ def trusted_patterns(strings: DataFrame, rounds: int = 3, support: int = 3, trus
 
     ``strings`` has kind, value, seed and patterns, one row per occurrence.  Each round
     scores patterns by the mean trust of their strings, then strings by their best
-    pattern; seeds stay fully trusted.
+    pattern; seeds stay fully trusted.  Patterns are stored between rounds, so that one
+    with very many strings is joined by broadcast while the patterns fit.
     """
     edges = cut_lineage(strings.select("kind", F.xxhash64("value").alias("value"), "seed", F.explode("patterns").alias("pattern"))
                         .groupBy("kind", "pattern", "value").agg(F.max("seed").cast("double").alias("seed")))
@@ -136,11 +138,11 @@ def trusted_patterns(strings: DataFrame, rounds: int = 3, support: int = 3, trus
     for i in range(rounds):
         patterns = trusted.groupBy("kind", "pattern").agg(F.sum("seed").alias("seeds"), F.avg("trust").alias("score"))
         if i < rounds - 1:
-            known = patterns.filter(F.col("seeds") >= support).select("kind", "pattern", "score")
+            known = stored(patterns.filter(F.col("seeds") >= support).select("kind", "pattern", "score"), "patterns")
             values = edges.join(known, ["kind", "pattern"]).groupBy("kind", "value").agg(F.max("score").alias("score"))
             trusted = edges.join(values, ["kind", "value"], "left").withColumn(
                 "trust", F.greatest("seed", F.coalesce("score", F.lit(0.0)))).drop("score")
-    return patterns.filter((F.col("seeds") >= support) & (F.col("score") >= trust)).select("kind", "pattern")
+    return stored(patterns.filter((F.col("seeds") >= support) & (F.col("score") >= trust)).select("kind", "pattern"), "trusted-patterns")
 
 
 def personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text", **search) -> DataFrame:
