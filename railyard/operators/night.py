@@ -22,39 +22,50 @@ def _filled(c):
     return c.isNotNull() & (c != "")
 
 
-def active_trips(trips: DataFrame, stops: DataFrame) -> DataFrame:
-    """Active trips ('Y' exactly) whose two ends are known stop keys, with each
-    end's country and coordinates as stored text."""
+def _with_ends(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Active trips ('Y' exactly) between known stop keys, with both ends' fields."""
     o = stops.select(F.col("stop_key").alias("trip_origin"), F.col("stop_country").alias("origin_country"),
                      F.col("stop_lat").alias("origin_lat"), F.col("stop_lon").alias("origin_lon"))
     d = stops.select(F.col("stop_key").alias("trip_headsign"),
                      F.col("stop_country").alias("destination_country"),
                      F.col("stop_lat").alias("destination_lat"), F.col("stop_lon").alias("destination_lon"))
     kept = trips.where((F.col("is_active") == "Y") & _filled(F.col("trip_origin")) & _filled(F.col("trip_headsign")))
-    return (kept.join(o, "trip_origin", "inner").join(d, "trip_headsign", "inner")
-            .select("trip_key", "record_pos", "trip_origin", "origin_country", "origin_lat", "origin_lon",
-                    "trip_headsign", "destination_country", "destination_lat", "destination_lon"))
+    return kept.join(o, "trip_origin", "inner").join(d, "trip_headsign", "inner")
+
+
+def _with_operator(trips: DataFrame, agencies: DataFrame) -> DataFrame:
+    a = agencies.select("agency_key", F.col("agency_name").alias("_name"))
+    name = F.when(F.col("agency_key").isNotNull(), F.col("_name")).otherwise(F.col("agency_id"))
+    return (trips.join(a, F.col("agency_id") == F.col("agency_key"), "left")
+            .withColumn("agency_name", name).drop("agency_key", "_name"))
+
+
+def _with_schedule(trips: DataFrame) -> DataFrame:
+    dep_raw, arr_raw = F.col("origin_departure_time"), F.col("destination_arrival_time")
+    dep, arr = F.substring(dep_raw, 12, 5), F.substring(arr_raw, 12, 5)
+    dm, am = service_minutes(dep), service_minutes(arr)
+    hours = F.when(am <= dm, (am - dm) / 60.0 + 24.0).otherwise((am - dm) / 60.0)
+    return (trips.where(_filled(dep_raw) & _filled(arr_raw) & (dep != "") & (arr != ""))
+            .withColumns({"departure_time": dep, "arrival_time": arr, "duration_h": F.bround(hours, 2)}))
+
+
+def active_trips(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Active trips ('Y' exactly) whose two ends are known stop keys, with each
+    end's country and coordinates as stored text."""
+    return _with_ends(trips, stops).select(
+        "trip_key", "record_pos", "trip_origin", "origin_country", "origin_lat", "origin_lon",
+        "trip_headsign", "destination_country", "destination_lat", "destination_lon")
 
 
 def operator_names(trips: DataFrame, agencies: DataFrame) -> DataFrame:
     """Agency name of each trip, or the raw agency id when no agency has that key."""
-    a = agencies.select(F.col("agency_key"), F.col("agency_name").alias("_name"))
-    j = trips.join(a, trips["agency_id"] == a["agency_key"], "left")
-    return j.select("trip_key", "agency_id",
-                    F.when(F.col("agency_key").isNotNull(), F.col("_name"))
-                    .otherwise(F.col("agency_id")).alias("agency_name"))
+    return _with_operator(trips, agencies).select("trip_key", "agency_id", "agency_name")
 
 
 def schedule(trips: DataFrame) -> DataFrame:
     """HH:MM cut from characters 12-16 of each ISO time (no zone conversion) and a
     duration that wraps past midnight, in (0, 24] hours."""
-    dep_raw, arr_raw = F.col("origin_departure_time"), F.col("destination_arrival_time")
-    dep, arr = F.substring(dep_raw, 12, 5), F.substring(arr_raw, 12, 5)
-    kept = trips.where(_filled(dep_raw) & _filled(arr_raw) & (dep != "") & (arr != ""))
-    dm, am = service_minutes(dep), service_minutes(arr)
-    hours = F.when(am <= dm, (am - dm) / 60.0 + 24.0).otherwise((am - dm) / 60.0)
-    return kept.select("trip_key", dep.alias("departure_time"), arr.alias("arrival_time"),
-                       F.bround(hours, 2).alias("duration_h"))
+    return _with_schedule(trips).select("trip_key", "departure_time", "arrival_time", "duration_h")
 
 
 def frequency(trips: DataFrame) -> DataFrame:
@@ -64,13 +75,10 @@ def frequency(trips: DataFrame) -> DataFrame:
 
 def night_trips(night: dict, factor: float = NIGHT_EMISSION_FACTOR, train_type: str = NIGHT_TRAIN_TYPE,
                 source_label: str = NIGHT_SOURCE_LABEL) -> DataFrame:
-    """Flat trips from the three record sets, carrying ``record_pos``."""
-    trips = night["night_trips"]
-    act = active_trips(trips, night["night_stops"])
-    sched = schedule(trips)
-    ops = operator_names(trips, night["night_agencies"]).select("trip_key", "agency_name")
-    freq = frequency(trips).select("trip_key", "frequency_per_week")
-    df = act.join(sched, "trip_key", "inner").join(ops, "trip_key", "inner").join(freq, "trip_key", "inner")
+    """Flat trips from the three record sets, carrying ``record_pos``.  The trips are
+    read once and joined only to stops and agencies."""
+    df = _with_operator(_with_ends(_with_schedule(night["night_trips"]), night["night_stops"]), night["night_agencies"])
+    df = df.withColumn("frequency_per_week", weekly_frequency_from_text(F.col("service_id")))
     dist = F.bround(haversine_km(parse_decimal(F.col("origin_lat")), parse_decimal(F.col("origin_lon")),
                                  parse_decimal(F.col("destination_lat")), parse_decimal(F.col("destination_lon"))), 1)
     df = df.withColumn("distance_km", dist)

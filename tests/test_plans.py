@@ -35,3 +35,8 @@ def test_scans_prune_and_push(spark, sf0001):
     assert "PushedFilters: [IsNotNull(route_type), EqualTo(route_type,2)" in text
     # The calls scan reads only the five columns the job uses.
     assert "ReadSchema: struct<trip_id:string,arrival_time:string,departure_time:string,stop_id:string,stop_sequence:int>" in text
+
+
+def test_night_trips_are_read_once(spark, sf0001):
+    plan = C.run_night_trips(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("origin_departure_time#") and plan.count("Relation [trip_key") == 1
