@@ -4,9 +4,11 @@ A document is the weighted set of its five-word shingles.  Random darts, drawn f
 the shingles' hashes, land on the plane of weight and time over each shingle; a dart
 counts when it lands below the shingle's weight, and each signature coordinate keeps
 its earliest one.  Two documents share a coordinate with a probability equal to their
-weighted similarity, and a long document costs no more darts than a short one.
-Documents that agree in a whole band of coordinates form candidate groups, inside
-which exact similarities decide.
+weighted similarity, and a long document costs no more darts than a short one.  A
+document that repeats itself gets a second signature, in which every shingle weighs 1,
+so it also meets copies that repeat more or less of it.  Documents that agree in a
+whole band of coordinates form candidate groups, inside which exact similarities of the
+plain sets decide.
 """
 
 from __future__ import annotations
@@ -75,15 +77,24 @@ def dart_signatures(texts: np.ndarray, items: np.ndarray, weights: np.ndarray, n
 def _sketch(size: int, bands: int, rows: int):
     factors = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
 
+    def band_keys(texts: np.ndarray, items: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        times = dart_signatures(texts, items, weights, n, bands * rows).view(np.uint64).reshape(n, bands, rows)
+        return mix((mix(times) * factors).sum(2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)).view(np.int64)
+
     def sketch(block: TextBlock) -> list:
         texts, items, weights = weighted_shingles(block, size)
-        times = dart_signatures(texts, items, weights, len(block), bands * rows).view(np.uint64).reshape(len(block), bands, rows)
-        keys = mix((mix(times) * factors).sum(2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
+        plain = band_keys(texts, items, np.ones(len(items)), len(block))
+        # Without repetition both signatures are the same, so one is enough.
+        repeats = np.bincount(texts, weights > 1, len(block)) > 0
+        of = repeats[texts]
+        weighted = band_keys((np.cumsum(repeats) - 1)[texts[of]], items[of], weights[of], int(repeats.sum()))
         counts = np.bincount(texts, minlength=len(block))
         content = np.zeros(len(block), np.uint64)
         np.add.at(content, texts, mix(items))
         content = pa.array(content.view(np.int64), mask=counts == 0)
-        return [content, counts, lists(keys[counts > 0].ravel().view(np.int64), np.where(counts > 0, bands, 0))]
+        owner = np.concatenate((np.flatnonzero(counts), np.flatnonzero(repeats)))
+        keys = np.concatenate((plain[counts > 0], weighted))[np.argsort(owner, kind="stable")]
+        return [content, counts, lists(keys.ravel(), bands * np.bincount(owner, minlength=len(block)))]
 
     return sketch
 
@@ -126,7 +137,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     else and compared once.  Candidate groups of more than ``group_shingles`` shingles
     are split into blocks, and all pairs of blocks are compared, so no group meets in
     one task and no link is lost.  A link at 0.8 goes unseen with a chance of 1 in
-    10,000.  Null texts, texts without a word and null keys stay alone.  Repeated keys
+    10,000, however often either text repeats itself.  Null texts, texts without a word and null keys stay alone.  Repeated keys
     are one document per text; extra columns are ignored; an empty table gives an
     empty result.
     """
@@ -137,7 +148,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     copies = cut_lineage(known.select("id", "content", "shingles").join(first, ["content", "shingles"]).select("id", "first").distinct())
     single = known.join(copies.filter("id = first").select("id"), "id", "left_semi")
 
-    buckets = single.select("id", F.explode("keys").alias("bucket"))
+    buckets = single.select("id", F.explode(F.array_distinct("keys")).alias("bucket"))
     least = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
     groups = connected_components(buckets.join(least, "bucket").filter("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")))
     groups = groups.join(single.select(F.col("id").alias("node"), "shingles").distinct(), "node")

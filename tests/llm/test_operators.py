@@ -105,6 +105,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_repetition_does_not_hide_near_duplicates(spark):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(map(str, rng.integers(0, 10_000, 150))) for _ in range(15)]
+    said = [(10 * i + n, " ".join([t] * n), None, None) for i, t in enumerate(texts) for n in (1, 2, 3)]
+    rows = near_duplicates.near_duplicates(docs(spark, said)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i // 10 * 10 + 1 for i, *_ in said}
+
+
 def test_dart_collisions_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     items = rng.integers(1, 1 << 62, 300).astype(np.uint64)
