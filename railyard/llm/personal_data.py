@@ -4,8 +4,9 @@ Email addresses, IP addresses, payment cards and phone numbers have fixed forms.
 These entities and machine-made keys are the seeds of a bootstrapping search: what
 stands before a seed, how it begins and how it is built become patterns, patterns are
 scored by the share of trusted strings they extract, and strings gain trust from the
-patterns that extract them.  Patterns that end up trusted mark identifiers which no
-fixed form caught, such as keys with few digits or a phone number run into a card.
+patterns that extract them.  The words before a string count for all kinds alike.
+Patterns that end up trusted mark identifiers which no fixed form caught, such as keys
+with few digits, phone numbers without a plus or a phone number run into a card.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _KEY = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+")
+_NUMBER = re.compile(r"(?<![A-Za-z0-9_+-])\(?[0-9]++(?:(?:\) ?|[ .-])[0-9]{2,}+)*+")
 _BEFORE = re.compile(r"([A-Za-z_]+)([^A-Za-z0-9\n]{1,5})$")
+_WORDLIKE = re.compile(r"[A-Za-z0-9_]")
 _PIECE = re.compile(r"[^ ]+")
 
 
@@ -83,30 +86,49 @@ def fixed_forms(text: str) -> tuple[list, list]:
     return sorted(found, key=lambda x: (x[0], x[2])), rest
 
 
+def _apart(form: re.Pattern, text: str, found: list):
+    """Matches that touch none of the entities found."""
+    at = 0
+    for m in form.finditer(text):
+        while at < len(found) and found[at][1] <= m.start():
+            at += 1
+        if at == len(found) or found[at][0] >= m.end():
+            yield m
+
+
 def candidates(text: str, found: list, rest: list) -> list:
     """(start, end, kind, seed, patterns) of strings that may be identifiers."""
     out = []
     shape = lambda a, b: "built " + re.sub("[0-9]", "9", text[a:b])
+
+    def context(a: int) -> list:
+        before = _BEFORE.search(text, max(0, a - 24), a)
+        return [f"after {before[1].lower()}{before[2]}"] if before else []
+
     for a, b, kind in found:
-        if kind in (2, 3):
-            out.append((a, b, kind, True, [shape(a, b)]))
-    for a, b, kind in rest:  # parts of a too long run, up to four groups
-        groups = [m.span() for m in _PIECE.finditer(text, a, b)]
-        for i, (start, _) in enumerate(groups):
-            for _, end in groups[i:i + 4]:
-                if (start, end) != (a, b) and (text[start] == "+" and _is_phone(text[start:end]) if kind == 3 else _is_card(text[start:end])):
+        out.append((a, b, kind, True, context(a) + ([shape(a, b)] if kind in (2, 3) else [])))
+    for a, b, kind in rest:  # parts of a too long run, as far as a card number reaches
+        groups = [(*m.span(), len(_digits(m[0]))) for m in _PIECE.finditer(text, a, b)]
+        groups = [g for g in groups if g[2]]
+        for i, (start, _, _) in enumerate(groups):
+            if kind == 3 and text[start] != "+":
+                continue
+            digits = 0
+            for _, end, more in groups[i:i + 19]:
+                digits += more
+                if digits > 19:
+                    break
+                if (start, end) != (a, b) and (_is_phone if kind == 3 else _is_card)(text[start:end]):
                     out.append((start, end, kind, False, [shape(start, end)]))
-    taken, at = [(a, b) for a, b, _ in found], 0
-    for m in _KEY.finditer(text):
+    for m in _apart(_NUMBER, text, found):
+        digits, patterns = len(_digits(m[0])), context(m.start())
+        if patterns and 7 <= digits <= 19 and not _WORDLIKE.match(text, m.end()):
+            out.append((*m.span(), 2 if digits > 15 else 3 if digits > 9 else 4, False, patterns))
+    for m in _apart(_KEY, text, found):
         a, b = m.span()
-        while at < len(taken) and taken[at][1] <= a:
-            at += 1
         digits, letters = len(_digits(m[0])), sum(c.isalpha() for c in m[0])
-        if not letters or not (digits or text[a - 1:a] in ("=", ":", '"', "'")) or (at < len(taken) and taken[at][0] < b):
-            continue
-        before = _BEFORE.search(text, max(0, a - 24), a)
-        patterns = [f"begins {m[0][:4]} {b - a}"] + ([f"after {before[1].lower()}{before[2]}"] if before else [])
-        out.append((a, b, 4, b - a >= 16 and digits >= 3, patterns))
+        if letters and (digits or text[a - 1:a] in ("=", ":", '"', "'")):
+            out.append((a, b, 4, b - a >= 16 and digits >= 3, [f"begins {m[0][:4]} {b - a}"] + context(a)))
     return out
 
 
@@ -124,25 +146,25 @@ def _scan(block: TextBlock) -> list:
 
 
 def trusted_patterns(strings: DataFrame, rounds: int = 3, support: int = 3, trust: float = 0.6) -> DataFrame:
-    """(kind, pattern) of the patterns that extract at least ``support`` different
-    seeds and whose strings are trusted at ``trust`` or more on average.
+    """The patterns that extract at least ``support`` different seeds and whose strings
+    are trusted at ``trust`` or more on average.
 
-    ``strings`` has kind, value, seed and patterns, one row per occurrence.  Each round
+    ``strings`` has value, seed and patterns, one row per occurrence.  Each round
     scores patterns by the mean trust of their strings, then strings by their best
     pattern; seeds stay fully trusted.  Patterns are stored between rounds, so that one
     with very many strings is joined by broadcast while the patterns fit.
     """
-    edges = cut_lineage(strings.select("kind", F.xxhash64("value").alias("value"), "seed", F.explode("patterns").alias("pattern"))
-                        .groupBy("kind", "pattern", "value").agg(F.max("seed").cast("double").alias("seed")))
+    edges = cut_lineage(strings.select(F.xxhash64("value").alias("value"), "seed", F.explode("patterns").alias("pattern"))
+                        .groupBy("pattern", "value").agg(F.max("seed").cast("double").alias("seed")))
     trusted = edges.withColumn("trust", F.col("seed"))
     for i in range(rounds):
-        patterns = trusted.groupBy("kind", "pattern").agg(F.sum("seed").alias("seeds"), F.avg("trust").alias("score"))
+        patterns = trusted.groupBy("pattern").agg(F.sum("seed").alias("seeds"), F.avg("trust").alias("score"))
         if i < rounds - 1:
-            known = stored(patterns.filter(F.col("seeds") >= support).select("kind", "pattern", "score"), "patterns")
-            values = edges.join(known, ["kind", "pattern"]).groupBy("kind", "value").agg(F.max("score").alias("score"))
-            trusted = edges.join(values, ["kind", "value"], "left").withColumn(
+            known = stored(patterns.filter(F.col("seeds") >= support).select("pattern", "score"), "patterns")
+            values = edges.join(known, "pattern").groupBy("value").agg(F.max("score").alias("score"))
+            trusted = edges.join(values, "value", "left").withColumn(
                 "trust", F.greatest("seed", F.coalesce("score", F.lit(0.0)))).drop("score")
-    return stored(patterns.filter((F.col("seeds") >= support) & (F.col("score") >= trust)).select("kind", "pattern"), "trusted-patterns")
+    return stored(patterns.filter((F.col("seeds") >= support) & (F.col("score") >= trust)).select("pattern"), "trusted-patterns")
 
 
 def personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text", **search) -> DataFrame:
@@ -159,7 +181,7 @@ def personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: st
                                  "end: bigint, seed: boolean, value: string, patterns: array<string>>>", _scan).withColumn("_row", F.monotonically_increasing_id()))
     strings = rows.filter(F.size("_strings") > 0).select("_row", F.explode("_strings").alias("s")).select("_row", "s.*")
     found = (strings.filter(~F.col("seed") | (F.col("kind") == KINDS.index("secret")))
-             .withColumn("pattern", F.explode("patterns")).join(trusted_patterns(strings, **search), ["kind", "pattern"], "left_semi")
+             .withColumn("pattern", F.explode("patterns")).join(trusted_patterns(strings, **search), "pattern", "left_semi")
              .groupBy("_row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("_more")))
     empty = F.array().cast(f"array<{span}>")
     return rows.join(found, "_row", "left").select(

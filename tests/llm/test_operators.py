@@ -141,6 +141,16 @@ def test_personal_data_and_patterns(spark):
     assert clean[5].text == "call [phone] now" and clean[13].text is None and clean[0]._text == "x" and len(clean) == 15
 
 
+def test_numbers_are_found_by_their_context(spark):
+    # All identifiers are made up for the test.
+    texts = [f"call +1 (200) 555-01{i}0 now" for i in range(5)] + [f"reach ada{i}@example.org or" for i in range(5)]
+    texts += [f"card {n} ok" for n in ("4111 1111 1111 111 1", "4222 2222 2222 222 0", "4333 3333 3333 333 9")]
+    odd = ["call (482) 555-7163 now", "reach 078-05-1120 or", "9999 4111 1111 1111 111 1", "in 1234567 or 2024-01-05"]
+    found = {r.doc_id: [((texts + odd)[r.doc_id][s.start:s.end], personal_data.KINDS[s.kind]) for s in r.spans]
+             for r in personal_data.personal_data(docs(spark, [(i, t, None, None) for i, t in enumerate(texts + odd)])).collect()}
+    assert [found[i] for i in range(13, 17)] == [[("(482) 555-7163", "phone")], [("078-05-1120", "secret")], [("4111 1111 1111 111 1", "card")], []]
+
+
 def test_mix_meets_targets_and_caps(corpus):
     table, _ = corpus
     rows = mixing.mix_sizes(table).collect()
