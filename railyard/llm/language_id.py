@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .text_arrays import LETTERS, Runs, TextBlock, map_texts
 
@@ -138,17 +138,36 @@ def fit_pieces(texts: list[str], languages: list[str], keys: np.ndarray, rounds:
     return model
 
 
-def train(docs: DataFrame, vocabulary: str | None = None, sample: int = 2_000, where: Column | None = None,
+def train(docs: DataFrame, vocabulary: str | None = None, sample: int = 500, where: Column | None = None,
           key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit the piece probabilities on at most ``sample`` documents of known language
-    among those that ``where`` admits, chosen by the hash of their ids.  ``vocabulary``
-    is a file of base64 pieces; by default one in the folder TOKENIZER_DIR names."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    known = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    known = known if where is None else known.filter(where)
-    chosen = known.select(key).orderBy(F.xxhash64(key), key).limit(sample).distinct()
-    rows = known.select(key, lang, text).join(F.broadcast(chosen), key).toArrow().sort_by(key)
-    return fit_pieces(rows[text].to_pylist(), rows[lang].to_pylist(), piece_keys(vocabulary))
+    """Fit the piece probabilities on at most ``sample`` documents of each language
+    among those that ``where`` admits, chosen by the hash of their ids, so that a rare
+    language is learned too.  ``vocabulary`` is a file of base64 pieces; by default one
+    in the folder TOKENIZER_DIR names.
+
+    Documents are counted in 4,096 ranges of the hash first, and only the ranges that
+    the sample needs are put in order.  Languages do not depend on each other, so each
+    is fitted in a task of its own.
+    """
+    keys = piece_keys(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    known = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull() & F.col(key).isNotNull())
+    known = (known if where is None else known.filter(where)).select(
+        F.col(lang).alias("lang"), F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key).alias("ticket"))
+    known = known.withColumn("range", F.shiftright("ticket", 52))
+    counts = known.groupBy("lang", "range").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("range")) - F.col("n")
+    needed = counts.withColumn("before", before).filter(F.col("before") < sample).select("lang", "range")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket", "key", "text"))
+    chosen = known.join(F.broadcast(needed), ["lang", "range"]).withColumn("place", place).filter(F.col("place") <= sample)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        model = fit_pieces(rows["text"].to_pylist(), rows["lang"].to_pylist(), keys)
+        return pa.table({"lang": model.languages, "p": [model.probabilities[:, 0]]})
+
+    fitted = chosen.select("lang", "text", "place").groupBy("lang").applyInArrow(fit, "lang string, p array<double>").toArrow().sort_by("lang")
+    columns = [p.values.to_numpy() for p in fitted["p"]]
+    return LanguageModel(fitted["lang"].to_pylist(), keys, _slots(keys), np.stack(columns, 1) if columns else np.zeros((len(keys) + 1, 0)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:

@@ -65,6 +65,11 @@ def test_languages_are_told_apart(corpus):
     assert [rows[i].lang_pred for i in (1000, 1001, 1002)] == ["und"] * 3 and rows[1000].score == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "common words", "en", None) for i in range(4000)] + [(5000 + i, f"rare{chr(97 + i)}", f"x{i:02}", None) for i in range(20)]
+    assert language_id.train(docs(spark, rows)).languages == ["en"] + [f"x{i:02}" for i in range(20)]
+
+
 def test_forward_algorithm_sums_all_cuttings():
     keys = language_id._block([b"a", b" b", b" ab"]).runs(language_id.LETTERS).hashes()
     order = np.argsort(keys)
