@@ -36,8 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out documents so that sources reach their shares."""
-    return _recount(mixing.mix(docs))
+    """Repeat or thin out documents so that sources reach their shares.  No text is cut."""
+    return _recount(mixing.mix(docs, whole=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

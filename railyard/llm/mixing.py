@@ -4,7 +4,9 @@ Each source wants a share of the mix by its weight, but may be repeated only so
 times.  Like water poured into vessels of different heights, what a full source cannot
 take is shared out among the others by weight.  A source's target then becomes whole
 repetitions of every document and a seeded choice of documents that are taken once
-more; the last of these is taken in part, so each source meets its target to the word.
+more.  The last of these is either taken in part, so each source meets its target to
+the word, or drawn whole or not at all, so no text is cut and the target is met on
+average.
 """
 
 from __future__ import annotations
@@ -49,13 +51,14 @@ def ticket(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
-def plan_sources(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: float = 3.0) -> DataFrame:
+def plan_sources(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: float = 3.0, whole: bool = False) -> DataFrame:
     """What each source gives to the mix, from the (source, size, ticket) of documents.
 
     Sources weigh ``weights`` in turn, in code point order, null last.  Returns source,
     source_size, target, ``epochs`` (whole repetitions), ``cut`` (documents with a
     lower ticket are taken once more) and ``share`` (the part of the document at the
-    cut).  Tickets are summed in 1,024 ranges first, and only the range with the cut is
+    cut).  With ``whole``, that document is taken whole with the chance of its share, and
+    else left out; a hash of its ticket decides.  Tickets are summed in 1,024 ranges first, and only the range with the cut is
     put in order, so no source passes through one task.  Small tables are written out
     before they meet the documents: with their size known, they are broadcast when they
     fit, and a large source is not dealt to one task.
@@ -80,6 +83,9 @@ def plan_sources(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epo
     cuts = (inside.withColumn("_upto", upto).filter((F.col("_upto") >= F.col("more")) & (F.col("_upto") - F.col("size") < F.col("more")))
             .select(F.col("_source").alias("_cut_source"), F.col("ticket").alias("cut"),
                     ((F.col("more") - F.col("_upto") + F.col("size")) / F.col("size")).alias("share")))
+    if whole:
+        draw = F.shiftrightunsigned(F.xxhash64("cut"), 11) * F.lit(2.0 ** -53)
+        cuts = cuts.withColumn("share", (draw < F.col("share")).cast("double"))
     return stored(plan.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left").select(
         "_source", "source_size", "target", "epochs", "cut", "share"), "source-plan")
 
@@ -108,8 +114,8 @@ def mix_sizes(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0, **plan) -> DataFrame:
     """The mixed corpus: ``docs`` with each row as often as the mix takes it.
 
-    A partial repetition holds the text's first words, joined by single blanks.  Texts
-    without a word are left out.  Cases are treated as in mix_sizes.
+    A partial repetition holds the text's first words, joined by single blanks; with
+    ``whole`` there is none, and every text is as it was.  Texts without a word are left out.  Cases are treated as in mix_sizes.
     """
     names = docs.columns
     row = docs.select(F.struct(*names).alias("_row"), F.col(key).alias("_key"), F.col(source).alias("_of"), F.col(text).alias("_text"))

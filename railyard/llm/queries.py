@@ -18,8 +18,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes when they weigh 1, 2
-    and 3 in turn and may be repeated three times."""
-    return mixing.mix_sizes(table(spark, folder, "documents"))
+    and 3 in turn and may be repeated three times.  Documents are taken whole."""
+    return mixing.mix_sizes(table(spark, folder, "documents"), whole=True)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,6 +156,15 @@ def test_numbers_are_found_by_their_context(spark):
     assert [found[i] for i in range(13, 17)] == [[("(482) 555-7163", "phone")], [("078-05-1120", "secret")], [("4111 1111 1111 111 1", "card")], []]
 
 
+def test_whole_documents_in_the_mix(spark):
+    table = docs(spark, [(i, f"{i}\n" + "a  b\n" * 50, None, f"s{i:02}") for i in range(60)])
+    mixed = {r.doc_id: (r.text, r.n) for r in mixing.mix(table, whole=True).groupBy("doc_id").agg(F.max("text").alias("text"), F.sum(mixing.word_count("text")).alias("n")).collect()}
+    assert all(text == f"{i}\n" + "a  b\n" * 50 for i, (text, _) in mixed.items())
+    sizes = mixing.mix_sizes(table, whole=True).collect()
+    assert {r.doc_id: r.taken for r in sizes if r.taken} == {i: n for i, (_, n) in mixed.items()}
+    assert 0 < sum(r.taken > 0 for r in sizes if r.target < r.size) < 20  # some of the 20 light sources
+
+
 def test_mix_meets_targets_and_caps(corpus):
     table, _ = corpus
     rows = mixing.mix_sizes(table).collect()
