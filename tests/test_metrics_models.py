@@ -1,10 +1,13 @@
 """Service metrics and model helpers, on small rows built here."""
 
 import datetime as dt
+import gc
+import weakref
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
 from railyard.operators import metrics, ml_data, models
@@ -117,3 +120,28 @@ def test_histogram_counts_sum(spark):
     assert h.where(F.col("feature") == "distance_km").count() == 40
     last = h.where((F.col("feature") == "distance_km") & (F.col("bin") == 39)).first()
     assert last.n >= 1 and abs(last.upper - 99.0) < 1e-9
+
+
+def test_regressor_trains_on_batches_and_lets_them_go(spark):
+    rng, alive = np.random.default_rng(1), []
+
+    def frames():
+        for _ in range(12):
+            gc.collect()
+            assert sum(r() is not None for r in alive) <= 2
+            x = rng.random((300, 3))
+            frame = pd.DataFrame({"x": list(x), "y": x.sum(1), "holdout": np.arange(300) % 10 == 0})
+            alive.append(weakref.ref(frame))
+            yield frame
+
+    w, trained, _, held = models.train_batches(frames(), rng.random(3 * 8 + 8 + 8 + 1), 3, 8, 0.001, 0, 3240)
+    assert (len(w), trained, held) == (41, 3240, 360)
+
+    x = rng.random((1500, 3))
+    rows = spark.createDataFrame([(*map(float, r), float(r.sum())) for r in x], "a double, b double, c double, y double")
+    rows = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows)
+    fits = [models.MLPRegressor(labelCol="y", maxEpochs=40).fit(rows) for _ in range(2)]
+    assert fits[0].getOrDefault("weights") == fits[1].getOrDefault("weights")
+    error = fits[0].transform(rows).agg(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
+    print("mean error", error)
+    assert error < 0.1
