@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import chat_format, language_id, mixing, near_duplicates, neighbours, packing, personal_data, quality_rules, quality_trees, toxicity
+from . import (byte_pairs, chat_format, hard_negatives, language_id, mixing, near_duplicates, neighbours, packing, personal_data, quality_rules,
+               quality_trees, resampling, toxicity)
 from .learning import fold
 
 
@@ -82,3 +83,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, score and verdict of the quality rules for every document."""
     docs = table(spark, folder, "documents")
     return quality_rules.quality_rules(docs, quality_rules.train(docs, table(spark, folder, "labels")))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text read back from them."""
+    tokens = byte_pairs.encode(table(spark, folder, "documents"))
+    back = byte_pairs.decode(tokens, keep=("doc_id", "n_tokens", "ids"))
+    return back.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A weighted draw of one in twenty documents that resemble the benchmark texts."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 100."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
