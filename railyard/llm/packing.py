@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 from railyard.session import cut_lineage
 
@@ -31,6 +32,25 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+class TokenIds:
+    """Token ids as a tokenizers file gives them.  The same vocabulary as ranks, beside it
+    under the ending .tiktoken, gives them several times faster for all texts but those
+    that hold a special token's string or a run of blanks too long for it."""
+
+    def __init__(self, tokenizer: str):
+        self.full = Tokenizer.from_file(tokenizer)
+        self.fast = load_encoding(os.path.splitext(tokenizer)[0] + ".tiktoken")
+        self.special = [token.content for token in self.full.get_added_tokens_decoder().values()]
+
+    def __call__(self, text: str) -> np.ndarray:
+        if not any(token in text for token in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # its pattern search ran out of room
+                pass
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """(key, piece, start, length, ids_crc32): each document's tokens and the ``end``
@@ -39,11 +59,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end: int =
     kind = dict(source.dtypes)[key]
 
     def cut(batches):
-        encoding = load_encoding(tokenizer)
+        token_ids = TokenIds(tokenizer)
         for batch in batches:
             owner, out = [], []
             for i, value in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(value.as_py(), disallowed_special=()), np.uint32(end)).astype("<u4")
+                ids = np.append(token_ids(value.as_py()), np.uint32(end)).astype("<u4")
                 first = len(ids) % length or length
                 edges = [0, *range(first, len(ids) + 1, length)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
@@ -180,10 +200,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     """Every document's pieces with their place in sequences of at most ``length``
     tokens.
 
-    ``tokenizer`` is a byte-level vocabulary file, by default one in the folder that
+    ``tokenizer`` is a byte-level tokenizers file, by default one in the folder that
     TOKENIZER_DIR names.  A null or empty text is just its end token.  Repeated rows
     are packed as often as they occur, extra columns are ignored, and an empty table
     gives an empty result.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(token_pieces(docs, tokenizer, length, key=key, text=text), length)

@@ -188,8 +188,7 @@ def test_water_filling_reshares_what_full_sources_leave(spark):
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = ["", None, "a  b \n c <|endoftext|>", "hello world " * 40, "x y z " * 900] + ["some words " * n for n in range(1, 60)]
+    texts = ["", None, "a  b \n c <|endoftext|>", "hello world " * 40, "x y z " * 900, "a" + " " * 1_500_000 + "b"] + ["some words " * n for n in range(1, 60)]
     rows = packing.pack_documents(docs(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
     for i, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
