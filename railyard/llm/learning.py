@@ -64,13 +64,13 @@ class Entries:
         return self._sum(self.features, self.rows, errors, self.shape[1])
 
 
-def fit_logistic(entries: Entries, y: np.ndarray, epochs: int = 80, rate: float = 0.3,
+def fit_logistic(entries: Entries, y: np.ndarray, use: np.ndarray, epochs: int = 80, rate: float = 0.3,
                  decay: float = 1e-6) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression."""
+    """Weights and intercept of a logistic regression on the rows that ``use`` marks."""
     size = entries.shape[1]
-    model, n = Adam(size + 1, rate), max(len(y), 1)
+    model, share = Adam(size + 1, rate), use / max(use.sum(), 1)
     for _ in range(epochs):
-        error = (sigmoid(entries.dot(model.w[:size]) + model.w[size]) - y) / n
+        error = (sigmoid(entries.dot(model.w[:size]) + model.w[size]) - y) * share
         model.step(np.append(entries.back(error), error.sum()) + decay * np.append(model.w[:size], 0))
     return model.w[:size].astype(np.float32), float(model.w[size])
 

@@ -59,23 +59,26 @@ def _compact(block: TextBlock) -> list:
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 8_000,
           key: str = "doc_id", text: str = "text") -> QualityModel:
     """Fit the classifier on at most ``sample`` labelled documents; every fifth one is
-    left out of the fit and used to calibrate it.  Without a label every text scores
-    one half."""
+    left out of the fit and used to calibrate it.  The fit runs in one task and only the
+    model comes back to the driver.  Without a label every text scores one half."""
     size = WORD_SLOTS + TRIGRAM_SLOTS
     rows = map_texts(labelled_sample(docs, labels, label, sample, key, text), [key, "_label"], text,
-                     "features array<int>, weights array<float>", _compact).toArrow().sort_by(key)
-    if not len(rows):
+                     "features array<int>, weights array<float>", _compact)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        y = rows["_label"].to_numpy().astype(np.float64)
+        aside = np.empty(len(y), bool)
+        aside[pa.compute.sort_indices(rows[key]).to_numpy()] = np.arange(len(y)) % 5 == 4
+        owner = np.repeat(np.arange(len(y), dtype=np.int32), pa.compute.list_value_length(rows["features"]).to_numpy())
+        entries = Entries(owner, *[pa.compute.list_flatten(rows[c]).to_numpy() for c in ("features", "weights")], (len(y), size))
+        weights, intercept = fit_logistic(entries, y, ~aside)
+        z = entries.dot(weights) + intercept
+        return pa.table([pa.array([x]) for x in (weights, intercept, *calibrate(z[aside], y[aside]))], names=["weights", "intercept", "slope", "offset"])
+
+    fitted = rows.groupBy().applyInArrow(fit, "weights array<float>, intercept double, slope double, offset double").toArrow()
+    if not len(fitted):
         return QualityModel(np.zeros(size, np.float32), 0.0)
-    y = rows["_label"].to_numpy().astype(np.float64)
-    counts = pa.compute.list_value_length(rows["features"]).to_numpy()
-    owner = np.repeat(np.arange(len(y), dtype=np.int32), counts)
-    features, values = (rows[c].combine_chunks().flatten().to_numpy() for c in ("features", "weights"))
-    del rows
-    aside = np.arange(len(y)) % 5 == 4
-    seen, place = ~aside[owner], np.cumsum(~aside) - 1
-    weights, intercept = fit_logistic(Entries(place[owner[seen]], features[seen], values[seen], (int((~aside).sum()), size)), y[~aside])
-    z = Entries(owner, features, values, (len(y), size)).dot(weights) + intercept
-    return QualityModel(weights, intercept, *calibrate(z[aside], y[aside]))
+    return QualityModel(fitted["weights"].combine_chunks().flatten().to_numpy(), *[fitted[c][0].as_py() for c in ("intercept", "slope", "offset")])
 
 
 def counts(block: TextBlock) -> tuple[np.ndarray, ...]:
