@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from railyard.llm import mixing, near_duplicates, packing, personal_data, quality_rules
+from railyard.llm.stored import stored
 from railyard.session import new_work_dir
 
 
@@ -24,10 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates, that with the least id.  A
-    document without an id stays."""
-    extra = near_duplicates.near_duplicates(docs).filter(~F.col("representative")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns).dropDuplicates()
+    """Keep one document of each class of near-duplicates, that with the least id, and one
+    of each repeated row.  A document without an id stays, and so do all texts of an id
+    that has several."""
+    seen = F.xxhash64("text")
+    again = stored(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), (F.min(seen) != F.max(seen)).alias("several"))
+                   .filter("n > 1"), "repeated-ids")
+    extra = near_duplicates.near_duplicates(docs.join(again.filter("several"), "doc_id", "left_anti")).filter(~F.col("representative"))
+    kept = docs.join(extra.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    once, more = (kept.join(again.select("doc_id"), "doc_id", how).select(*docs.columns) for how in ("left_anti", "left_semi"))
+    return once.unionByName(more.dropDuplicates())
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
