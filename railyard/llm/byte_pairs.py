@@ -12,6 +12,7 @@ import base64
 import os
 import struct
 from collections.abc import Iterable
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,8 @@ from pyspark.sql import DataFrame, functions as F
 from .packing import SPLIT
 from .text_arrays import BLOCK_BYTES
 
-#: The letter that stands for each byte, from U+0100 on.
-LETTERS = {byte: 0x100 + byte for byte in range(256)}
 #: Cuts whose tokens a task remembers at once.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -33,8 +32,9 @@ def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(LETTERS)
+def _letters(data: bytes) -> str:
+    """One letter for each byte, from U+0100 on."""
+    return (np.frombuffer(data, np.uint8).astype("<u2") + np.uint16(0x100)).tobytes().decode("utf-16-le")
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:
@@ -61,37 +61,34 @@ def model_bytes(ranks: dict[bytes, int]) -> bytes:
     return pieces + piece("<unk>", 0, 2) + _field(2, pairs) + _field(3, plain)
 
 
+def _spans(parts: list) -> list[tuple[int, int]]:
+    """Begin and end of each part when all are joined."""
+    return list(pairwise(accumulate(map(len, parts), initial=0)))
+
+
 class Codec:
-    """Token ids of texts, and the bytes of token ids."""
+    """Token ids of texts."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
-        self.ranks, self.cuts = ranks, regex.compile(split)
+        self.cuts = regex.compile(split)
+        self.whole = {token: struct.pack("<I", rank) for token, rank in ranks.items()}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(ranks))
-        self.ids = np.array(sorted(ranks.values()), np.uint32)  # piece number to token id
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.known: dict[str, list[int]] = {}
+        self.ids = np.array(sorted(ranks.values()), "<u4")  # piece number to token id
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text.  A cut that is a token itself is that token, even if no
-        joining leads to it."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, little-endian with 32 bits each.  A cut that is a token
+        itself is that token, even if no joining leads to it."""
         cut = [self.cuts.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = [c for c in set().union(*cut) if c not in self.known]
-        rest = []
-        for c in new:
-            rank = self.ranks.get(c.encode())
-            if rank is None:
-                rest.append(c)
-            else:
-                self.known[c] = [rank]
-        for c, pieces in zip(rest, self.model.encode([_letters(c.encode()) for c in rest], num_threads=1)):
-            self.known[c] = self.ids[pieces].tolist()
-        known = self.known
-        return [np.array([i for c in cuts for i in known[c]], "<u4") for cuts in cut]
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        new = list(set().union(*cut) - self.known.keys())
+        data = [c.encode() for c in new]
+        letters = _letters(b"".join(data))
+        spelled = self.model.encode([letters[a:b] for a, b in _spans(data)], num_threads=1)
+        ids = self.ids[np.fromiter(chain.from_iterable(spelled), np.int64)].tobytes()
+        self.known.update(zip(new, [self.whole.get(d) or ids[4 * a:4 * b] for d, (a, b) in zip(data, _spans(spelled))]))
+        return [b"".join(map(self.known.__getitem__, cuts)) for cuts in cut]
 
 
 def _vocabulary(df: DataFrame, path: str | None):
@@ -123,7 +120,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, split: str = SPLIT, k
                 to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_BYTES, "right")))
                 ids = codec.encode(texts.slice(at, to - at).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [*[c.slice(at, to - at) for c in batch.columns[:-1]], pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],
+                    [*[c.slice(at, to - at) for c in batch.columns[:-1]], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                     names=[*keep, "n_tokens", "ids"])
                 at = to
 

@@ -22,13 +22,13 @@ def test_ids_equal_those_of_another_library(path):
     with open(path) as lines:
         codec = byte_pairs.Codec(byte_pairs.read_ranks(lines))
     other = packing.load_encoding(path)
-    assert [ids.tolist() for ids in codec.encode(texts)] == [other.encode_ordinary(text) for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(texts)] == [other.encode_ordinary(text) for text in texts]
 
 
 def test_a_token_that_no_joining_reaches_is_still_used():
     ranks = {bytes([b]): b for b in range(256)} | {b"abc": 300, b"xy": 400}
     codec = byte_pairs.Codec(ranks)
-    assert [i.tolist() for i in codec.encode(["abc", "xyz", "abcd"])] == [[300], [400, 122], [97, 98, 99, 100]]
+    assert [np.frombuffer(i, "<u4").tolist() for i in codec.encode(["abc", "xyz", "abcd"])] == [[300], [400, 122], [97, 98, 99, 100]]
 
 
 def test_documents_come_back(spark, path):
