@@ -92,9 +92,23 @@ def status_volume(deltas: DataFrame, step: str = "5 minutes") -> DataFrame:
     return d.groupBy("window_start", "status").agg(F.sum("delta").alias("requests"))
 
 
+def bucket_quantile(buckets: Column, total: Column, top_finite: Column, q: float) -> Column:
+    """Quantile ``q`` from cumulative buckets, an array of (le, c) in order of le,
+    interpolated linearly inside the first one that reaches rank q * total."""
+    rank = F.lit(q) * total
+    idx = F.array_position(F.transform(buckets, lambda x: x["c"] >= rank), True)
+    hit = F.element_at(buckets, F.greatest(idx.cast("int"), F.lit(1)))
+    before = F.when(idx > 1, F.element_at(buckets, (idx - 1).cast("int")))
+    a, ca = F.coalesce(before["le"], F.lit(0.0)), F.coalesce(before["c"], F.lit(0.0))
+    b, cb = hit["le"], hit["c"]
+    return (F.when(total.isNull() | (total <= 0), F.lit(None).cast("double"))
+            .when(idx == 0, top_finite)
+            .when(b == float("inf"), top_finite)
+            .otherwise(a + (b - a) * (rank - ca) / (cb - ca)))
+
+
 def latency_p95(deltas: DataFrame, q: float = 0.95) -> DataFrame:
-    """Quantile ``q`` per five-minute window and handler from cumulative buckets,
-    interpolated linearly inside the first bucket reaching rank q * total."""
+    """Quantile ``q`` per five-minute window and handler from cumulative buckets."""
     # A bucket series without a bound cannot place any request; it is left out.
     d = _windowed(deltas.where((F.col("metric") == DURATION_BUCKET) & F.col("le").isNotNull()), "5 minutes", None)
     per_bound = d.groupBy("window_start", "handler", "le").agg(F.sum("delta").alias("c"))
@@ -103,17 +117,7 @@ def latency_p95(deltas: DataFrame, q: float = 0.95) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("le", "c"))).alias("b"),
         F.sum(F.when(F.col("le") == float("inf"), F.col("c"))).alias("total"),
         F.max(F.when(F.col("le") != float("inf"), F.col("le"))).alias("top_finite"))
-    rank = F.lit(q) * F.col("total")
-    idx = F.array_position(F.transform("b", lambda x: x["c"] >= rank), True)
-    hit = F.element_at("b", F.greatest(idx.cast("int"), F.lit(1)))
-    before = F.when(idx > 1, F.element_at("b", (idx - 1).cast("int")))
-    a, ca = F.coalesce(before["le"], F.lit(0.0)), F.coalesce(before["c"], F.lit(0.0))
-    b, cb = hit["le"], hit["c"]
-    interp = a + (b - a) * (rank - ca) / (cb - ca)
-    p95 = (F.when(F.col("total").isNull() | (F.col("total") <= 0), F.lit(None).cast("double"))
-           .when(idx == 0, F.col("top_finite"))
-           .when(b == float("inf"), F.col("top_finite"))
-           .otherwise(interp))
+    p95 = bucket_quantile(F.col("b"), F.col("total"), F.col("top_finite"), q)
     return g.select("window_start", "handler", F.coalesce(F.col("total"), F.lit(0.0)).alias("total"),
                     p95.alias("p95_s"))
 
