@@ -31,6 +31,11 @@ def _ord(order) -> F.Column:
 
 def dim_country(clean: DataFrame, names: dict = COUNTRY_NAMES) -> DataFrame:
     codes = clean.select(F.explode(F.array("origin_country", "destination_country")).alias("code_pays")).distinct()
+    return named_countries(codes, names)
+
+
+def named_countries(codes: DataFrame, names: dict = COUNTRY_NAMES) -> DataFrame:
+    """Country codes with readable names; a code without one is its own name."""
     return codes.select("code_pays", F.coalesce(lookup(names, F.col("code_pays")), F.col("code_pays")).alias("nom_pays"))
 
 

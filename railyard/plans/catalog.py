@@ -20,10 +20,12 @@ from railyard.operators import constraints as cons
 from railyard.operators import gtfs, kpis, metrics, ml_data, models, night, queries
 from railyard.operators import reference, star
 from railyard.operators.star import build_star
+from railyard.plans import enrichment, lineage, quarantine
 from railyard.plans import warehouse as wh_jobs
 from railyard.session import cut_lineage, new_work_dir
+from railyard.streaming import dashboard
 from railyard.streaming import scoring as scoring_stream
-from railyard.sources.schemas import CLEAN_TRIP_SCHEMA, ML_DATASET_SCHEMA, TRIP_COLUMNS
+from railyard.sources.schemas import CLEAN_TRIP_SCHEMA, METRIC_SCHEMAS, ML_DATASET_SCHEMA, TRIP_COLUMNS
 from railyard.sources.files import read_csv, write_csv
 from railyard.sources.tables import read_feed, read_night, read_table
 from railyard.sources.warehouse import append_quality_runs, current_snapshot, read_quality_log, read_warehouse
@@ -296,8 +298,34 @@ def run_warehouse_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_corridor_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = _etl(spark, data_dir).snapshot
-    return kpis.corridor_balance({t: spark.read.parquet(f"{snapshot}/{t}") for t in ("gare", "desserte")})
+    """Links between countries, from the services as loaded, before they are rounded to
+    their stored types."""
+    load = _etl(spark, data_dir)
+    return kpis.corridor_balance({"gare": spark.read.parquet(f"{load.snapshot}/gare"), "desserte": load.facts})
+
+
+def run_trip_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineage.trip_lineage(spark, data_dir, new_work_dir(spark, "trip_lineage"), RUN_TIME, termini=TABLE_TERMINI)
+
+
+def run_warehouse_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations with coordinates and operators with home countries, as a new snapshot of
+    the warehouse holds them."""
+    root = new_work_dir(spark, "warehouse_enrich")
+    wh_jobs.warehouse_etl(spark, data_dir, root, RUN_TIME, termini=TABLE_TERMINI)
+    tables = enrichment.enrich_warehouse(spark, root, run_station_coordinates(spark, data_dir), read_table(spark, data_dir, "night_agencies"), RUN_TIME)
+    return enrichment.reference_rows(tables)
+
+
+# What a refused trip gets where it has no value.
+REPAIRS = {"source_dataset": "unlabelled export"}
+
+
+def run_quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the flat exports, then the refused trips that pass once repaired."""
+    root = new_work_dir(spark, "quarantine_reload")
+    wh_jobs.export_load(spark, _raw(spark, data_dir), root, RUN_TIME)
+    return quarantine.reload_quarantine(spark, root, REPAIRS, RUN_TIME)
 
 
 def run_operator_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -636,3 +664,10 @@ def run_quarantined_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.outage_report(read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "metric_samples"))
+
+
+def run_request_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's latency and status panels, streamed from the request log."""
+    work = new_work_dir(spark, "dashboard")
+    log = f"{data_dir}/api_requests.parquet*"  # a pattern, as a stream takes a single file in no other way
+    return dashboard.run_dashboard(spark, log, METRIC_SCHEMAS["api_requests"], f"{work}/panels", f"{work}/checkpoint")

@@ -126,6 +126,7 @@ class LoadResult:
     report: DataFrame
     quarantine: DataFrame
     snapshot: str
+    first_copies: DataFrame  # normalised trips before incomplete ones are dropped
     log_rows: DataFrame | None = None
 
 
@@ -147,7 +148,7 @@ def refresh_warehouse(spark: SparkSession, trips_in: DataFrame, warehouse_root:
     snapshot = write_snapshot(spark, warehouse_root, cons.conform_star(good), committed_at=run_time,
                               side_tables={f"_{QUARANTINE}": refused, f"_{REFUSED_TRIPS}": refused_trips(trips, audited)})
     return LoadResult(facts=good.desserte, report=cleaning.quality_report(rows_read.get["n"], normalized), quarantine=refused,
-                      snapshot=snapshot)
+                      snapshot=snapshot, first_copies=normalized)
 
 
 def load_trips(spark: SparkSession, trips_in: DataFrame, warehouse_root: str, run_time: datetime,

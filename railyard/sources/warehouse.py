@@ -6,24 +6,33 @@ commit record, so they see the old snapshot or the new one complete, never a mix
 A run that stops midway leaves an uncommitted folder that no reader opens; running
 again writes a new snapshot.  The quality log is a separate table that is only
 ever appended to.
+
+Commits and log rows are numbered.  A number belongs to whoever creates its file first, so
+two loads at once get different ones; storage has to refuse to create a file twice.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from railyard.operators.star import STAR_TABLES
+from railyard.session import cut_lineage
 
 COMMITS = "_commits"
 SNAPSHOTS = "snapshots"
 QUALITY_LOG = "log_qualite"
+LOG_NUMBERS = "_log_numbers"
+SIDE_TABLES = ("_quarantine", "_refused_trips")
 
 COMMIT_SCHEMA = StructType([StructField("seq", LongType()), StructField("snapshot", StringType()),
                             StructField("committed_at", TimestampNTZType())])
@@ -40,11 +49,31 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _file(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), file
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists.  Storage that does not answer raises an error and is never
     taken for a missing table."""
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(file)
+    fs, file = _file(spark, path)
+    return fs.exists(file)
+
+
+def claim_number(spark: SparkSession, folder: str, number: int, record: dict | None = None) -> bool:
+    """Take a number by creating its file; False if it is taken already."""
+    fs, file = _file(spark, _path(folder, f"{number:012d}.json"))
+    try:
+        out = fs.create(file, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName() or fs.exists(file):
+            return False
+        raise
+    out.write(bytearray(json.dumps(record or {}) + "\n", "utf-8"))
+    out.close()
+    return True
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -52,20 +81,29 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(COMMIT_SCHEMA).json(path) if _exists(spark, path) else None
 
 
+def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and snapshot folder of the latest commit; (0, None) before the first."""
+    commits = _commits(spark, root)
+    row = None if commits is None else commits.orderBy(F.col("seq").desc_nulls_last()).first()
+    return (0, None) if row is None or row["seq"] is None else (row["seq"], _path(root, SNAPSHOTS, row["snapshot"]))
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest committed snapshot, or None before the first refresh."""
-    commits = _commits(spark, root)
-    if commits is None:
-        return None
-    row = commits.orderBy(F.col("seq").desc()).select("snapshot").first()
-    return None if row is None else _path(root, SNAPSHOTS, row["snapshot"])
+    return _latest(spark, root)[1]
+
+
+class SnapshotChanged(RuntimeError):
+    """Another load committed first."""
 
 
 def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                   committed_at: datetime | None = None, side_tables: dict[str, DataFrame] | None = None) -> str:
+                   committed_at: datetime | None = None, side_tables: dict[str, DataFrame] | None = None,
+                   after: int | None = None) -> str:
     """Write every table of a new snapshot (parents first), then commit it.
     ``side_tables`` (such as refused rows) are written into the same snapshot
-    alongside the dimensions, before the commit."""
+    alongside the dimensions, before the commit.  A snapshot made from commit ``after``
+    is only committed right after it; otherwise SnapshotChanged is raised."""
     snapshot = f"{datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     all_tables = {**tables, **(side_tables or {})}
@@ -80,13 +118,38 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     with ThreadPoolExecutor(max_workers=len(first)) as pool:
         list(pool.map(write, first))
     write(child)
-    commits = _commits(spark, root)
-    last = None if commits is None else commits.agg(F.max("seq")).first()[0]
-    record = spark.createDataFrame([((last or 0) + 1, snapshot, committed_at or datetime.now())], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(_path(root, COMMITS))
+    number = (_latest(spark, root)[0] if after is None else after) + 1
+    record = {"snapshot": snapshot, "committed_at": (committed_at or datetime.now()).isoformat()}
+    while not claim_number(spark, _path(root, COMMITS), number, {"seq": number, **record}):
+        if after is not None:
+            raise SnapshotChanged(f"commit {number} of {root} is taken")
+        number += 1
     return _path(root, SNAPSHOTS, snapshot)
 
 
+Tables = dict[str, DataFrame]
+
+
+def revise(spark: SparkSession, root: str, change: Callable[[Tables, Tables], tuple[Tables | None, Tables, DataFrame | None]],
+           committed_at: datetime, attempts: int = 5) -> DataFrame | None:
+    """Make a new snapshot from the current one.
+
+    ``change`` gets its tables and side tables and returns the new ones and a result; no
+    tables mean that the snapshot stays.  If another load commits meanwhile, the change
+    is made again from that one's snapshot, so neither is lost."""
+    for _ in range(attempts):
+        number = _latest(spark, root)[0]
+        tables, side_tables, result = change(read_warehouse(spark, root), read_side_tables(spark, root))
+        if tables is None:
+            return result
+        try:
+            write_snapshot(spark, root, tables, committed_at, side_tables, after=number)
+            return result
+        except SnapshotChanged:
+            continue
+    raise SnapshotChanged(f"{root} changed {attempts} times during a revision")
+
+
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The six tables of the current snapshot."""
     snap = current_snapshot(spark, root)
@@ -95,6 +158,12 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(_path(snap, name)) for name in STAR_TABLES}
 
 
+def read_side_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of refused rows that were written with the current snapshot."""
+    snap = current_snapshot(spark, root)
+    return {name: spark.read.parquet(_path(snap, name)) for name in SIDE_TABLES if _exists(spark, _path(snap, name))}
+
+
 def read_quality_log(spark: SparkSession, root: str) -> DataFrame:
     """The quality log; empty before the first run."""
     path = _path(root, QUALITY_LOG)
@@ -106,17 +175,20 @@ def read_quality_log(spark: SparkSession, root: str) -> DataFrame:
 def append_quality_runs(spark: SparkSession, root: str, reports: DataFrame, run_time_col: str,
                         order_cols: list[str] | None = None) -> DataFrame:
     """Append one log row per report row.  ``id_log`` continues from the log's
-    current maximum in ``order_cols`` order; existing rows are never rewritten.
+    current maximum in ``order_cols`` order and skips numbers that other runs took; existing rows are never rewritten.
     Returns the appended rows."""
-    from pyspark.sql import Window
-    log = read_quality_log(spark, root)
-    last = log.agg(F.max("id_log")).first()[0] or 0
-    order = order_cols or [run_time_col]
-    # The reports are one row per run, so numbering them needs no large shuffle.
+    reports = cut_lineage(reports)  # one row per run
+    number, numbers = read_quality_log(spark, root).agg(F.max("id_log")).first()[0] or 0, []
+    for _ in range(reports.count()):
+        number += 1
+        while not claim_number(spark, _path(root, LOG_NUMBERS), number):
+            number += 1
+        numbers.append(number)
+    place = F.row_number().over(Window.orderBy(*(order_cols or [run_time_col])))
     rows = reports.select(
-        (F.lit(last) + F.row_number().over(Window.orderBy(*order))).cast("bigint").alias("id_log"),
+        F.element_at(F.lit(numbers).cast("array<bigint>"), place).alias("id_log"),
         F.col(run_time_col).cast("timestamp_ntz").alias("date_execution"),
         "nb_lignes_lues", "nb_lignes_chargees", "nb_doublons_supprimes", "nb_valeurs_manquantes",
         F.col("taux_completude_pct").cast("double").alias("taux_completude_pct"))
     rows.write.mode("append").parquet(_path(root, QUALITY_LOG))
-    return read_quality_log(spark, root).where(F.col("id_log") > last)
+    return read_quality_log(spark, root).where(F.col("id_log").isin(numbers))

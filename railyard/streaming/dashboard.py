@@ -42,7 +42,7 @@ def dashboard_query(spark: SparkSession, source: str, schema: StructType, output
                     lateness: str = LATENESS, files_per_batch: int = 16) -> StreamingQuery:
     """Start the stream until the files present now are read; returns the query.
 
-    ``source`` is a Parquet folder or file whose files arrive in order of ingestion.  A
+    ``source`` is a Parquet folder, or a pattern, whose files arrive in order of ingestion.  A
     request that is later than ``lateness`` behind the newest one may be left out."""
     requests = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
                 .withWatermark("ts", lateness).dropDuplicates(["request_id", "ts"]))
