@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railyard.functions.clock import leading_hour, service_minutes
 from railyard.functions.geo import haversine_km
 from railyard.functions.lookups import (BRAND_TRAIN_TYPES, DEFAULT_COUNTRY, EMISSION_FACTORS,
-                                        FOREIGN_TERMINI, GTFS_OPERATOR, GTFS_SOURCE_LABEL, lookup)
+                                        GTFS_OPERATOR, GTFS_SOURCE_LABEL, lookup)
 from railyard.functions.text import strip_blanks
 from railyard.functions.trips import brand_code, emission_factor, train_type_of
 
@@ -106,7 +106,8 @@ def day_night(arrival_hour) -> "F.Column":
     return F.when(arrival_hour >= 24, F.lit("Nuit")).when(arrival_hour < 24, F.lit("Jour"))
 
 
-def country_of(name, termini: dict = FOREIGN_TERMINI, default: str = DEFAULT_COUNTRY):
+def country_of(name, termini: dict, default: str = DEFAULT_COUNTRY):
+    """Country of a station by its exact name; those not in ``termini`` are in the default one."""
     return F.coalesce(lookup(termini, name), F.lit(default))
 
 
@@ -123,8 +124,8 @@ def emissions(train_type, distance, factors: dict = EMISSION_FACTORS):
     return factor, F.bround(distance * factor, 2)
 
 
-def flat_trips(schedule: DataFrame, brand_types: dict = BRAND_TRAIN_TYPES,
-               termini: dict = FOREIGN_TERMINI, default_country: str = DEFAULT_COUNTRY,
+def flat_trips(schedule: DataFrame, termini: dict, brand_types: dict = BRAND_TRAIN_TYPES,
+               default_country: str = DEFAULT_COUNTRY,
                factors: dict = EMISSION_FACTORS, operator: str = GTFS_OPERATOR,
                source_label: str = GTFS_SOURCE_LABEL) -> DataFrame:
     """The flat 18-column trip layout from scheduled rail trips."""
@@ -154,7 +155,7 @@ def flat_trips(schedule: DataFrame, brand_types: dict = BRAND_TRAIN_TYPES,
     )
 
 
-def gtfs_trips(feed: dict, brand_types: dict = BRAND_TRAIN_TYPES, termini: dict = FOREIGN_TERMINI,
+def gtfs_trips(feed: dict, termini: dict, brand_types: dict = BRAND_TRAIN_TYPES,
                default_country: str = DEFAULT_COUNTRY, factors: dict = EMISSION_FACTORS,
                operator: str = GTFS_OPERATOR, source_label: str = GTFS_SOURCE_LABEL) -> DataFrame:
     """Whole timetable extract: rail trips, their calls, endpoints, frequency and
@@ -163,7 +164,7 @@ def gtfs_trips(feed: dict, brand_types: dict = BRAND_TRAIN_TYPES, termini: dict
     calls = stop_calls(feed["feed_stop_times"], rail, feed["feed_stops"])
     ends = trip_endpoints(calls)
     freq = service_frequency(feed["feed_calendar_dates"])
-    return flat_trips(trip_schedule(rail, ends, freq), brand_types, termini, default_country,
+    return flat_trips(trip_schedule(rail, ends, freq), termini, brand_types, default_country,
                       factors, operator, source_label)
 
 

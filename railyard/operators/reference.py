@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions.lookups import DEFAULT_COUNTRY, FOREIGN_TERMINI, GTFS_OPERATOR
+from railyard.functions.lookups import DEFAULT_COUNTRY, GTFS_OPERATOR
 from railyard.functions.text import strip_blanks
 from railyard.operators.gtfs import country_of
 
@@ -20,7 +20,7 @@ def _coordinate(text: F.Column, limit: int) -> F.Column:
     return F.when(F.abs(number) <= limit, number)
 
 
-def station_coordinates(feed_stops: DataFrame, night_stops: DataFrame, termini: dict = FOREIGN_TERMINI,
+def station_coordinates(feed_stops: DataFrame, night_stops: DataFrame, termini: dict,
                         default_country: str = DEFAULT_COUNTRY) -> DataFrame:
     """One row per station name and country with its coordinates, or NULL in both.
 

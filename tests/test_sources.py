@@ -17,7 +17,7 @@ RUN = datetime(2027, 1, 1)
 
 def write_csv(path, header, rows):
     with open(path, "w", newline="", encoding="utf-8") as f:
-        out = csv.writer(f)
+        out = csv.writer(f, lineterminator="\n")
         out.writerow(header)
         out.writerows(rows)
 
@@ -31,6 +31,14 @@ def test_wide_export_keeps_every_trip_column(spark, tmp_path):
     assert (rows["narrow.csv"].trip_id, rows["narrow.csv"].route_name, rows["narrow.csv"].traction) == ("T2", "A - B", None)
 
 
+def test_repeated_and_broken_header_names(spark, tmp_path):
+    write_csv(tmp_path / "twice.csv", ["note", "trip_id", "note", "trip_id", "route_name"], [["a", "T1", "b", "other", "A - B"]])
+    write_csv(tmp_path / "broken.csv", ["a\nb, c", "d\n\ne", *[f"x\n{i}" for i in range(9)], "trip_id"], [["1\n2", *"-" * 10, "T2"], ["", *"-" * 10, "T3\n"]])
+    rows = read_flat_exports(spark, f"{tmp_path}/*.csv").collect()
+    assert sorted((r.source_file, r.line_no, r.trip_id, r.route_name) for r in rows) == [
+        ("broken.csv", 2, "T2", None), ("broken.csv", 3, "T3\n", None), ("twice.csv", 2, "T1", "A - B")]
+
+
 def test_one_bad_record_keeps_its_neighbours(spark, tmp_path):
     (tmp_path / "stops.json").write_text(json.dumps({"a": {"x": 1, "y": ""}, "b": "no record", "c": {"x": "2"}}))
     rows = read_keyed_json(spark, str(tmp_path), ["x", "y"]).orderBy("position").collect()
