@@ -127,14 +127,15 @@ def emissions(train_type, distance, factors: dict = EMISSION_FACTORS):
 def flat_trips(schedule: DataFrame, termini: dict, brand_types: dict = BRAND_TRAIN_TYPES,
                default_country: str = DEFAULT_COUNTRY,
                factors: dict = EMISSION_FACTORS, operator: str = GTFS_OPERATOR,
-               source_label: str = GTFS_SOURCE_LABEL) -> DataFrame:
-    """The flat 18-column trip layout from scheduled rail trips."""
+               source_label: str = GTFS_SOURCE_LABEL, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The flat 18-column trip layout from scheduled rail trips, after the columns ``keep``.
+    The default country and the operator may be columns, as for trips of several feeds."""
     df = with_train_type(schedule, brand_types)
     dist = distance_km(F.col("origin_lat"), F.col("origin_lon"), F.col("destination_lat"), F.col("destination_lon"))
     df = df.withColumn("distance_km", dist)
     factor, total = emissions(F.col("train_type"), F.col("distance_km"), factors)
     return df.select(
-        "line_no", "trip_id",
+        *keep, "line_no", "trip_id",
         F.lit(operator).alias("agency_name"),
         F.col("route_long_name").alias("route_name"),
         "train_type",

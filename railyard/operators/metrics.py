@@ -141,8 +141,7 @@ def outage_report(requests: DataFrame, samples: DataFrame, threshold: float = 0.
         F.sum("errors").alias("errors_5xx"), F.max("ratio").alias("peak_error_ratio"))
     worst = (counts.join(runs.select("w", "run"), "w").groupBy("run", "handler").agg(F.sum("errors").alias("errors"))
              .groupBy("run").agg(F.min_by("handler", F.struct(-F.col("errors"), F.col("handler"))).alias("worst_handler")))
-    ups = samples.where(F.col("metric") == UP).dropDuplicates().select("ts", "value")
-    alive = (outages.join(ups, (F.col("ts") >= F.col("outage_start")) & (F.col("ts") < F.col("outage_end")))
-             .groupBy("run").agg(F.avg((F.col("value") == 1).cast("double")).alias("up_ratio")))
+    ups = samples.where(F.col("metric") == UP).dropDuplicates().select(F.window("ts", "5 minutes").start.alias("w"), "value")
+    alive = runs.select("w", "run").join(ups, "w").groupBy("run").agg(F.avg((F.col("value") == 1).cast("double")).alias("up_ratio"))
     return outages.join(worst, "run").join(alive, "run", "left").select(
         "outage_start", "outage_end", "requests", "errors_5xx", "peak_error_ratio", "worst_handler", "up_ratio")
