@@ -10,7 +10,7 @@ measured size is under the broadcast threshold and otherwise splits skewed keys
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.clock import leading_hour, service_minutes
@@ -169,6 +169,23 @@ def gtfs_trips(feed: dict, termini: dict, brand_types: dict = BRAND_TRAIN_TYPES,
                       factors, operator, source_label)
 
 
+def distance_by_stops(trips: DataFrame, calls: DataFrame) -> DataFrame:
+    """Length of each trip along the stations it calls at, beside the straight line between
+    its ends, and the emission over that length.
+
+    Calls without coordinates are skipped, and copies of a call count once.  A trip with
+    fewer than two usable calls has no length."""
+    place = calls.where(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()).groupBy("trip_id", "stop_sequence").agg(
+        F.min(F.struct("stop_lat", "stop_lon")).alias("to"))
+    before = F.lag("to").over(Window.partitionBy("trip_id").orderBy("stop_sequence"))
+    leg = haversine_km(F.col("from.stop_lat"), F.col("from.stop_lon"), F.col("to.stop_lat"), F.col("to.stop_lon"))
+    length = place.withColumn("from", before).groupBy("trip_id").agg(F.sum(F.when(F.col("from").isNotNull(), leg)).alias("parcours_km"))
+    direct = trips.groupBy("trip_id").agg(F.max("distance_km").alias("direct_km"), F.max("emission_gco2e_pkm").alias("factor"))
+    return direct.join(length, "trip_id", "left").select(
+        "trip_id", "parcours_km", "direct_km", F.try_divide("parcours_km", "direct_km").alias("detour"),
+        (F.col("parcours_km") * F.col("factor")).alias("emission_parcours_gco2e"))
+
+
 def station_traffic(rail: DataFrame, calls: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """Trains and calls at each station on each service day.
 

@@ -116,14 +116,38 @@ def _check_range(name: str, value: int, low: int, high: int | None) -> None:
 
 def page_services(wh: dict[str, DataFrame], limit: int = DEFAULT_PAGE, offset: int = 0, **filters) -> DataFrame:
     """Rows offset+1 .. offset+limit of the matches ordered by departure time, then
-    trip id.  Planned as a top-k with offset, so only the page reaches one task."""
+    trip id.
+
+    The first page is a top-k.  A later one counts the matches of each departure time
+    first, at most one row a minute of the day, and then orders only the minutes that the
+    page lies in, however many matches come before."""
     _check_range("limit", limit, 1, MAX_PAGE)
     _check_range("offset", offset, 0, None)
-    page = search_services(wh, **filters).orderBy("heure_depart", "trip_id").offset(offset).limit(limit)
+    matches, before = search_services(wh, **filters), 0
+    if offset:
+        minutes = matches.groupBy("heure_depart").agg(F.count(F.lit(1)).alias("n"))
+        upto = F.sum("n").over(Window.orderBy("heure_depart"))
+        held = (minutes.select("heure_depart", (upto - F.col("n")).alias("first"), upto.alias("last"))
+                .where((F.col("last") > offset) & (F.col("first") < offset + limit))
+                .agg(F.min("heure_depart").alias("begin"), F.max("heure_depart").alias("end"), F.min("first").alias("before")).first())
+        matches, before = matches.where(F.col("heure_depart").between(held["begin"], held["end"])), held["before"] or 0
+    page = matches.orderBy("heure_depart", "trip_id").offset(max(offset - before, 0)).limit(limit)
     w = Window.orderBy("heure_depart", "trip_id")
     return page.select((F.lit(offset) + F.row_number().over(w)).cast("bigint").alias("position"), *VIEW_COLUMNS)
 
 
+def duplicate_services(wh: dict[str, DataFrame]) -> DataFrame:
+    """Trains that several operators sell: services that share both stations and both times.
+
+    Services of one operator are different trains, so a row stands for as many trains as
+    its busiest operator has services."""
+    train = ["gare_origine", "pays_origine", "gare_destination", "pays_destination", "heure_depart", "heure_arrivee"]
+    sellers = service_view(wh).groupBy(*train, "nom_operateur").agg(F.count(F.lit(1)).alias("n"), F.collect_list("trip_id").alias("trips"))
+    return (sellers.groupBy(*train).agg(
+        F.array_sort(F.collect_list("nom_operateur")).alias("operateurs"), F.array_sort(F.flatten(F.collect_list("trips"))).alias("trip_ids"),
+        F.sum("n").alias("nb_dessertes"), F.max("n").alias("nb_trains")).where(F.size("operateurs") > 1))
+
+
 def service_by_id(wh: dict[str, DataFrame], trip_id: str) -> DataFrame:
     return service_view(wh).where(F.col("trip_id") == F.lit(trip_id))
 

@@ -18,7 +18,7 @@ from railyard.functions.lookups import BRAND_TRAIN_TYPES
 from railyard.operators import clean as cleaning
 from railyard.operators import constraints as cons
 from railyard.operators import gtfs, kpis, metrics, ml_data, models, night, queries
-from railyard.operators import reference, star
+from railyard.operators import profiles, reference, star
 from railyard.operators.star import build_star
 from railyard.plans import enrichment, lineage, quarantine
 from railyard.plans import warehouse as wh_jobs
@@ -317,6 +317,22 @@ def run_warehouse_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.reference_rows(tables)
 
 
+def run_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of all exports up to each file, from what every file left behind."""
+    store = new_work_dir(spark, "export_profiles")
+    profiles.create_store(spark, store)
+    profiles.add_exports(spark, store, _raw(spark, data_dir))
+    return profiles.running_profile(spark.read.parquet(store))
+
+
+def run_duplicate_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains sold by several operators, among our own exports and then those of partners."""
+    root, order = new_work_dir(spark, "duplicate_services"), ("source_rank", *cleaning.EXPORT_ORDER)
+    ours, theirs = (df.withColumn("source_rank", F.lit(i)) for i, df in enumerate((_raw(spark, data_dir), read_table(spark, data_dir, "partner_services"))))
+    wh_jobs.load_trips(spark, ours.unionByName(theirs), root, RUN_TIME, order)
+    return queries.duplicate_services(read_warehouse(spark, root))
+
+
 # What a refused trip gets where it has no value.
 REPAIRS = {"source_dataset": "unlabelled export"}
 
@@ -338,6 +354,10 @@ def run_station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference.station_coordinates(read_table(spark, data_dir, "feed_stops"), read_table(spark, data_dir, "night_stops"), TABLE_TERMINI)
 
 
+def run_distance_by_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gtfs.distance_by_stops(run_gtfs_trips(spark, data_dir), _calls(spark, data_dir))
+
+
 def run_station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return gtfs.station_traffic(_rail(spark, data_dir), _calls(spark, data_dir), read_table(spark, data_dir, "feed_calendar_dates"))
 
@@ -638,6 +658,14 @@ def run_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.regression_metrics(scored)
 
 
+def run_model_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the stored model on unseen services, by operator, country and kind of train."""
+    t = train_and_store(spark, data_dir)
+    model, _ = models.load_model(t["store"])
+    rows = lambda part: t["split"].where(F.col("split") == part)
+    return models.error_by_group(models.score(model, rows("test")), rows("train"))
+
+
 def run_predict_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model dataset exported as files, read back as a stream and scored."""
     t = train_and_store(spark, data_dir)

@@ -63,7 +63,8 @@ METRIC_SCHEMAS = {
                               ("handler", S), ("status", S), ("le", D), ("value", D)),
 }
 
-RAW_SCHEMAS = {**FEED_SCHEMAS, **NIGHT_SCHEMAS, **METRIC_SCHEMAS, "raw_services": RAW_EXPORT_SCHEMA}
+RAW_SCHEMAS = {**FEED_SCHEMAS, **NIGHT_SCHEMAS, **METRIC_SCHEMAS, "raw_services": RAW_EXPORT_SCHEMA,
+               "partner_services": RAW_EXPORT_SCHEMA}
 
 # The model dataset read from the warehouse.
 ML_DATASET_SCHEMA = StructType([

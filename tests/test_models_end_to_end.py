@@ -26,6 +26,16 @@ def test_search_chooses_one_setting_per_model(spark, sf001, trained):
     assert len(chosen) == 4 and all(r["count"] == 1 for r in chosen)
 
 
+def test_group_errors_add_up(spark, sf001, trained):
+    groups = C.run_model_error_by_group(spark, sf001).collect()
+    scored = models.score(models.load_model(trained["store"])[0], trained["split"].where(F.col("split") == "test"))
+    n, mae = scored.agg(F.count("*"), F.avg(F.abs(F.col("raw_prediction") - F.col("frequence_semaine")))).first()
+    for attribute in models.GROUPS:
+        own = [r for r in groups if r.attribute == attribute]
+        assert sum(r.n for r in own) == n and abs(sum(r.n * r.mae for r in own) / n - mae) < 1e-9
+    assert all(abs(r.bias) <= r.mae + 1e-12 and abs(r.mae_ratio * mae - r.mae) < 1e-9 for r in groups)
+
+
 def test_store_reload_and_scoring(spark, sf001, trained):
     model, meta = models.load_model(trained["store"])
     assert meta["target"] == "frequence_semaine" and meta["features"][0] == "distance_km"

@@ -45,6 +45,16 @@ def test_station_traffic_counts_a_trip_once_a_day(spark):
     assert rows == {(date(2026, 11, 1), "A"): (2, 3), (date(2026, 11, 1), "B"): (1, 1), (date(2026, 11, 2), "A"): (1, 2)}
 
 
+def test_distance_follows_the_calls(spark):
+    calls = spark.createDataFrame([("t", 1, 0.0, 0.0), ("t", 5, 0.0, 1.0), ("t", 5, 0.0, 1.0), ("t", 6, None, 9.0), ("t", 9, 0.0, 0.0), ("u", 1, 0.0, 0.0), ("u", 2, None, None)],
+                                  "trip_id string, stop_sequence int, stop_lat double, stop_lon double")
+    trips = spark.createDataFrame([("t", 0.0, 4.0), ("t", 0.0, 4.0), ("u", 10.0, None), ("v", None, 1.0)], "trip_id string, distance_km double, emission_gco2e_pkm double")
+    rows = {r.trip_id: tuple(r)[1:] for r in gtfs.distance_by_stops(trips, calls).collect()}
+    there_and_back = 2 * 111.19492664455873  # a degree of a circle of 6371 km
+    assert abs(rows["t"][0] - there_and_back) < 1e-6 and rows["t"][1:3] == (0.0, None) and abs(rows["t"][3] - 4 * there_and_back) < 1e-5
+    assert rows["u"] == (None, 10.0, None, None) and rows["v"] == (None, None, None, None)
+
+
 def test_corridor_balance_ignores_nulls(spark):
     wh = {"gare": spark.createDataFrame([(1, "FR"), (2, "DE")], "id_gare long, code_pays string"),
           "desserte": spark.createDataFrame(

@@ -112,6 +112,10 @@ def test_paging(wh):
     for bad in ({"limit": 10000}, {"limit": 0}, {"offset": -1}):
         with pytest.raises(ValueError):
             queries.page_services(wh, **bad)
+    everything = [r.trip_id for r in queries.service_view(wh).orderBy("heure_depart", "trip_id").collect()]
+    for offset in (500, len(everything) - 20, len(everything), len(everything) + 5):
+        found = queries.page_services(wh, limit=40, offset=offset).collect()
+        assert [(r.position, r.trip_id) for r in found] == [(offset + i + 1, t) for i, t in enumerate(everything[offset:offset + 40])]
     tid = page[0].trip_id
     assert queries.service_by_id(wh, tid).count() == 1
     assert queries.service_by_id(wh, tid + " ").count() == 0

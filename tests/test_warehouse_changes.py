@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from railyard.operators import queries
 from railyard.plans import catalog as C
 from railyard.plans.enrichment import enrich_warehouse
 from railyard.plans.quarantine import reload_quarantine
@@ -79,6 +80,15 @@ def test_reference_data_is_added_and_ids_stay(spark, loaded):
     assert any(r.reloaded for r in reload_quarantine(spark, loaded, {"source_dataset": "unlabelled"}, NOW).collect())
 
 
+def test_trains_sold_twice_are_found(spark, tmp_path):
+    load(spark, tmp_path, [
+        valid(line_no=2, trip_id="a1", source_dataset="S"), valid(line_no=3, trip_id="a2", source_dataset="S", route_name="R2"),
+        valid(line_no=4, trip_id="b1", source_dataset="S", agency_name="Other"), valid(line_no=5, trip_id="b2", source_dataset="S", agency_name="Other", arrival_time="09:01"),
+        valid(line_no=6, trip_id="c1", source_dataset="S", destination_country="DE"), valid(line_no=7, trip_id="c2", source_dataset="S", destination_country="DE")])
+    rows = queries.duplicate_services(read_warehouse(spark, str(tmp_path))).collect()
+    assert [tuple(r)[:4] + tuple(r)[6:] for r in rows] == [("A", "FR", "B", "FR", ["Op", "Other"], ["a1", "a2", "b1"], 3, 2)]
+
+
 def test_every_source_trip_has_one_fate(spark, sf0001, tmp_path):
     fates = C.run_trip_lineage(spark, sf0001).collect()
     result = C._etl(spark, sf0001)
