@@ -86,7 +86,7 @@ def dataset_profile(ds: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).cast("bigint").alias("unique"),
         F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("top"),
         F.max("n").cast("bigint").alias("freq"))
-    all_cols = long.select("column_name").distinct()
+    all_cols = ds.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, text_cols))).alias("column_name"))
     cats = all_cols.join(cats, "column_name", "left").select(
         "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "unique", "top", "freq",
         *[F.lit(None).cast("double").alias(x) for x in ("mean", "std", "min", "q25", "q50", "q75", "max")])
