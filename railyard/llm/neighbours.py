@@ -127,13 +127,14 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
     return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
 
 
-def search(vectors: DataFrame, queries: Column, k: int = 20, share: float = 0.96, part_size: int = 4_000, max_parts: int = 256,
+def search(vectors: DataFrame, queries: Column, k: int = 20, share: float = 0.96, part_size: int = 4_000, least_parts: int = 4, max_parts: int = 256,
            sample: int = 12_000, block: int = 8_000, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each row that ``queries`` selects, the k
     other rows found with the largest inner product, ties to the smaller id.
 
     The parts are learned from at most ``sample`` vectors; their number is the power of
-    two next below the number of vectors over ``part_size``, up to ``max_parts``.  Every
+    two next below the number of vectors over ``part_size``, from ``least_parts`` to
+    ``max_parts``, as long as each can be learned from 40 vectors.  Every
     vector is indexed.  A query visits its most probable parts until it can expect to
     meet ``share`` of its neighbours, and more if those hold k vectors or fewer.  Parts are searched in blocks of about ``block``
     vectors, so many equal vectors do not meet in one task.
@@ -150,7 +151,7 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, share: float = 0.96
     width = int(widths.argmax())
     rows = rows.filter(F.size("v") == width)
     total = rows.count()
-    parts = 2 ** int(np.log2(min(max(total / part_size, 1), max_parts, max(len(learn) / 40, 1))))
+    parts = 2 ** int(np.log2(min(max(total / part_size, least_parts), max_parts, max(len(learn) / 40, 1))))
     learned = np.array([v for v in learn if len(v) == width], float).reshape(-1, max(width, 1))
     router = spark.sparkContext.broadcast(vars(fit_router(learned, parts)))
 
