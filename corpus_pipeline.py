@@ -32,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     again = stored(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), (F.min(seen) != F.max(seen)).alias("several"))
                    .filter("n > 1"), "repeated-ids")
     extra = near_duplicates.near_duplicates(docs.join(again.filter("several"), "doc_id", "left_anti")).filter(~F.col("representative"))
-    kept = docs.join(extra.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    once, more = (kept.join(again.select("doc_id"), "doc_id", how).select(*docs.columns) for how in ("left_anti", "left_semi"))
+    once, more = (docs.join(again.select("doc_id"), "doc_id", how).join(extra.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+                  for how in ("left_anti", "left_semi"))
     return once.unionByName(more.dropDuplicates())
 
 
