@@ -20,7 +20,7 @@ from railyard.operators import constraints as cons
 from railyard.operators import gtfs, kpis, metrics, ml_data, models, night, queries
 from railyard.operators import profiles, reference, star
 from railyard.operators.star import build_star
-from railyard.plans import enrichment, lineage, quarantine
+from railyard.plans import enrichment, increments, lineage, quarantine
 from railyard.plans import warehouse as wh_jobs
 from railyard.session import cut_lineage, new_work_dir
 from railyard.streaming import dashboard
@@ -344,6 +344,14 @@ def run_quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.reload_quarantine(spark, root, REPAIRS, RUN_TIME)
 
 
+def run_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the flat exports one file after another into an empty warehouse."""
+    root, raw = new_work_dir(spark, "incremental_load"), _raw(spark, data_dir)
+    for row in raw.select("source_file").distinct().orderBy("source_file").collect():  # one row per file
+        increments.load_new_exports(spark, root, raw.where(F.col("source_file") == row["source_file"]), RUN_TIME)
+    return increments.services_by_export(spark, root)
+
+
 def run_operator_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home country of each operator that the whole warehouse job writes."""
     operators = spark.read.parquet(f"{_etl(spark, data_dir).snapshot}/operateur")

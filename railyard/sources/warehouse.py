@@ -4,7 +4,9 @@ A refresh writes all six tables into a new snapshot folder, parents first, and o
 then appends a commit record naming it.  Readers open the snapshot of the latest
 commit record, so they see the old snapshot or the new one complete, never a mix.
 A run that stops midway leaves an uncommitted folder that no reader opens; running
-again writes a new snapshot.  The quality log is a separate table that is only
+again writes a new snapshot.  A snapshot is complete, but need not be written whole: its
+commit record names the folders of each table, so a load that only adds rows refers to
+those written before.  The quality log is a separate table that is only
 ever appended to.
 
 Commits and log rows are numbered.  A number belongs to whoever creates its file first, so
@@ -20,9 +22,9 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, DoubleType, LongType, MapType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from railyard.operators.star import STAR_TABLES
@@ -32,10 +34,11 @@ COMMITS = "_commits"
 SNAPSHOTS = "snapshots"
 QUALITY_LOG = "log_qualite"
 LOG_NUMBERS = "_log_numbers"
-SIDE_TABLES = ("_quarantine", "_refused_trips")
+SIDE_TABLES = ("_quarantine", "_refused_trips", "_known_trips")
 
 COMMIT_SCHEMA = StructType([StructField("seq", LongType()), StructField("snapshot", StringType()),
-                            StructField("committed_at", TimestampNTZType())])
+                            StructField("committed_at", TimestampNTZType()),
+                            StructField("folders", MapType(StringType(), ArrayType(StringType())))])
 
 QUALITY_LOG_SCHEMA = StructType([
     StructField("id_log", LongType()), StructField("date_execution", TimestampNTZType()),
@@ -81,16 +84,17 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(COMMIT_SCHEMA).json(path) if _exists(spark, path) else None
 
 
-def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """Number and snapshot folder of the latest commit; (0, None) before the first."""
+def _latest(spark: SparkSession, root: str) -> Row | None:
+    """The latest commit record, or None before the first."""
     commits = _commits(spark, root)
     row = None if commits is None else commits.orderBy(F.col("seq").desc_nulls_last()).first()
-    return (0, None) if row is None or row["seq"] is None else (row["seq"], _path(root, SNAPSHOTS, row["snapshot"]))
+    return None if row is None or row["seq"] is None else row
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest committed snapshot, or None before the first refresh."""
-    return _latest(spark, root)[1]
+    commit = _latest(spark, root)
+    return commit and _path(root, SNAPSHOTS, commit["snapshot"])
 
 
 class SnapshotChanged(RuntimeError):
@@ -99,11 +103,12 @@ class SnapshotChanged(RuntimeError):
 
 def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                    committed_at: datetime | None = None, side_tables: dict[str, DataFrame] | None = None,
-                   after: int | None = None) -> str:
+                   after: int | None = None, earlier: dict[str, list[str]] | None = None) -> str:
     """Write every table of a new snapshot (parents first), then commit it.
     ``side_tables`` (such as refused rows) are written into the same snapshot
     alongside the dimensions, before the commit.  A snapshot made from commit ``after``
-    is only committed right after it; otherwise SnapshotChanged is raised."""
+    is only committed right after it; otherwise SnapshotChanged is raised.  ``earlier``
+    names snapshots whose rows of a table belong to this one too."""
     snapshot = f"{datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     all_tables = {**tables, **(side_tables or {})}
@@ -118,8 +123,15 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     with ThreadPoolExecutor(max_workers=len(first)) as pool:
         list(pool.map(write, first))
     write(child)
-    number = (_latest(spark, root)[0] if after is None else after) + 1
-    record = {"snapshot": snapshot, "committed_at": (committed_at or datetime.now()).isoformat()}
+    if after is None:
+        last = _latest(spark, root)
+        number = last["seq"] + 1 if last else 1
+    else:
+        number = after + 1
+    folders = {name: list(before) for name, before in (earlier or {}).items()}
+    for name in all_tables:
+        folders.setdefault(name, []).append(snapshot)
+    record = {"snapshot": snapshot, "committed_at": (committed_at or datetime.now()).isoformat(), "folders": folders}
     while not claim_number(spark, _path(root, COMMITS), number, {"seq": number, **record}):
         if after is not None:
             raise SnapshotChanged(f"commit {number} of {root} is taken")
@@ -131,37 +143,62 @@ Tables = dict[str, DataFrame]
 
 
 def revise(spark: SparkSession, root: str, change: Callable[[Tables, Tables], tuple[Tables | None, Tables, DataFrame | None]],
-           committed_at: datetime, attempts: int = 5) -> DataFrame | None:
+           committed_at: datetime, attempts: int = 5, grow: tuple[str, ...] = ()) -> DataFrame | None:
     """Make a new snapshot from the current one.
 
-    ``change`` gets its tables and side tables and returns the new ones and a result; no
-    tables mean that the snapshot stays.  If another load commits meanwhile, the change
-    is made again from that one's snapshot, so neither is lost."""
+    ``change`` gets its tables and side tables (none before the first load) and returns the
+    new ones and a result; no tables mean that the snapshot stays.  Of the tables in
+    ``grow`` it returns only rows to add, and side tables that it leaves out stay.  If
+    another load commits meanwhile, the change is made again from that one's snapshot, so
+    neither is lost."""
     for _ in range(attempts):
-        number = _latest(spark, root)[0]
-        tables, side_tables, result = change(read_warehouse(spark, root), read_side_tables(spark, root))
+        commit = _latest(spark, root)
+        folders = _folders(spark, root, commit)
+        old = _read(spark, root, folders)
+        tables, side_tables, result = change({n: df for n, df in old.items() if n in STAR_TABLES},
+                                             {n: df for n, df in old.items() if n in SIDE_TABLES})
         if tables is None:
             return result
+        earlier = {n: before for n, before in folders.items() if n in grow or n not in {*tables, *side_tables}}
         try:
-            write_snapshot(spark, root, tables, committed_at, side_tables, after=number)
+            write_snapshot(spark, root, tables, committed_at, side_tables, commit["seq"] if commit else 0, earlier)
             return result
         except SnapshotChanged:
             continue
     raise SnapshotChanged(f"{root} changed {attempts} times during a revision")
 
 
-def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def compact(spark: SparkSession, root: str, committed_at: datetime) -> None:
+    """Write the current snapshot again with every table in one folder, after many small loads."""
+    revise(spark, root, lambda tables, side_tables: (tables, side_tables, None), committed_at)
+
+
+def _folders(spark: SparkSession, root: str, commit: Row | None) -> dict[str, list[str]]:
+    """The snapshots that hold each table's rows.  Commits made before they were recorded
+    have all tables in their own."""
+    if commit is None:
+        return {}
+    own = commit["snapshot"]
+    return commit["folders"] or {name: [own] for name in (*STAR_TABLES, *SIDE_TABLES) if _exists(spark, _path(root, SNAPSHOTS, own, name))}
+
+
+def _read(spark: SparkSession, root: str, folders: dict[str, list[str]]) -> Tables:
+    return {name: spark.read.parquet(*[_path(root, SNAPSHOTS, f, name) for f in found]) for name, found in folders.items()}
+
+
+def read_warehouse(spark: SparkSession, root: str) -> Tables:
     """The six tables of the current snapshot."""
-    snap = current_snapshot(spark, root)
-    if snap is None:
+    commit = _latest(spark, root)
+    if commit is None:
         raise FileNotFoundError(f"no committed warehouse snapshot under {root}")
-    return {name: spark.read.parquet(_path(snap, name)) for name in STAR_TABLES}
+    folders = _folders(spark, root, commit)
+    return _read(spark, root, {name: folders[name] for name in STAR_TABLES})
 
 
-def read_side_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables of refused rows that were written with the current snapshot."""
-    snap = current_snapshot(spark, root)
-    return {name: spark.read.parquet(_path(snap, name)) for name in SIDE_TABLES if _exists(spark, _path(snap, name))}
+def read_side_tables(spark: SparkSession, root: str) -> Tables:
+    """The tables of refused rows, and of what earlier loads saw, of the current snapshot."""
+    folders = _folders(spark, root, _latest(spark, root))
+    return _read(spark, root, {name: found for name, found in folders.items() if name in SIDE_TABLES})
 
 
 def read_quality_log(spark: SparkSession, root: str) -> DataFrame:
