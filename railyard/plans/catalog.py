@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.lookups import BRAND_TRAIN_TYPES
 from railyard.operators import clean as cleaning
+from railyard.operators import frequency_classes as classes
 from railyard.operators import constraints as cons
 from railyard.operators import gtfs, kpis, metrics, ml_data, models, night, queries
 from railyard.operators import profiles, reference, star
@@ -674,6 +675,13 @@ def run_model_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.error_by_group(models.score(model, rows("test")), rows("train"))
 
 
+def run_frequency_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of unseen services, from a classifier that is stored and loaded again."""
+    split, store = _split(spark, data_dir), new_work_dir(spark, "frequency_classes")
+    models.save_model(classes.fit_classes(split), store, {"classes": classes.CLASSES, "bounds": classes.BOUNDS})
+    return classes.predict_classes(models.load_model(store)[0], split.where(F.col("split") == "test"))
+
+
 def run_predict_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model dataset exported as files, read back as a stream and scored."""
     t = train_and_store(spark, data_dir)
