@@ -145,3 +145,18 @@ def test_regressor_trains_on_batches_and_lets_them_go(spark):
     error = fits[0].transform(rows).agg(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
     print("mean error", error)
     assert error < 0.1
+
+
+def test_boosted_trees_read_each_combination_of_bins_once(spark):
+    """Three copies of made-up trips take no more rows to fit than one, and give the same trees."""
+    trips = spark.range(600).select(
+        F.col("id").cast("string").alias("trip_id"), (F.col("id") % 50).cast("double").alias("distance_km"),
+        (F.col("id") % 7).cast("double").alias("duree_h"), *[F.lit("a").alias(c) for c in models.CATEGORICAL[:-1]],
+        F.lit(True).alias("trajet_domestique"), F.sqrt(F.col("id") % 50).cast("smallint").alias("frequence_semaine"))
+    copies = trips.crossJoin(spark.range(3).select("id"))
+    gbt = models.candidates()["boosted_trees"][0].copy()
+    fits = [models.fit_pipeline(gbt, {gbt.maxIter: 3}, rows) for rows in (trips, copies)]
+    bins = [f"{c}_bin" for c in models.NUMBERS]
+    read = [models.alike_rows(m.transform(rows).drop("prediction"), bins) for m, rows in zip(fits, (trips, copies))]
+    assert [(r.count(), r.agg(F.sum("n")).first()[0]) for r in read] == [(350, 600.0), (350, 1800.0)]
+    assert abs(models.mae(fits[0].transform(trips)) - models.mae(fits[1].transform(trips))) < 1e-9
