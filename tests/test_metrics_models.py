@@ -160,3 +160,14 @@ def test_boosted_trees_read_each_combination_of_bins_once(spark):
     read = [models.alike_rows(m.transform(rows).drop("prediction"), bins) for m, rows in zip(fits, (trips, copies))]
     assert [(r.count(), r.agg(F.sum("n")).first()[0]) for r in read] == [(350, 600.0), (350, 1800.0)]
     assert abs(models.mae(fits[0].transform(trips)) - models.mae(fits[1].transform(trips))) < 1e-9
+
+
+def test_packed_features_keep_every_bit():
+    """Made-up rows; a task reads the features of a whole frame as one run of bytes."""
+    x = np.random.default_rng(5).normal(size=(40, 3))
+    frame = pd.DataFrame({"x": list(x), "y": x.sum(1), "holdout": np.arange(40) % 10 == 0})
+    packed, = models.packed_features([frame])
+    assert isinstance(packed["x"][0], bytes) and (np.frombuffer(b"".join(packed["x"])).reshape(x.shape) == x).all()
+    start = np.random.default_rng(6).random(3 * 4 + 4 + 4 + 1)
+    ends = [models.train_batches([rows], start, 3, 4, 0.001, 0, 36) for rows in (frame, packed)]
+    assert (ends[0][0] == ends[1][0]).all() and ends[0][1:] == ends[1][1:] and ends[0][1] == 36
