@@ -1,5 +1,6 @@
 """Reference data, traffic, links and outages on hand-made rows."""
 
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -45,6 +46,16 @@ def test_station_traffic_counts_a_trip_once_a_day(spark):
     assert rows == {(date(2026, 11, 1), "A"): (2, 3), (date(2026, 11, 1), "B"): (1, 1), (date(2026, 11, 2), "A"): (1, 2)}
 
 
+def test_station_traffic_has_tasks_for_its_trips(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    rail = spark.range(tasks).selectExpr("cast(id as string) AS trip_id", "'s' AS service_id")
+    calls = rail.selectExpr("trip_id", "1 AS stop_sequence", "'A' AS stop_name")
+    days = spark.createDataFrame([("s", "20261101", 1)], "service_id string, date string, exception_type int")
+    traffic = gtfs.station_traffic(rail, calls, days, trips_per_task=1)
+    assert f"hashpartitioning(trip_id, {tasks}" in re.sub(r"#\d+L?", "", traffic._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in traffic.collect()] == [(date(2026, 11, 1), "A", tasks, tasks)]
+
+
 def test_distance_follows_the_calls(spark):
     calls = spark.createDataFrame([("t", 1, 0.0, 0.0), ("t", 5, 0.0, 1.0), ("t", 5, 0.0, 1.0), ("t", 6, None, 9.0), ("t", 9, 0.0, 0.0), ("u", 1, 0.0, 0.0), ("u", 2, None, None)],
                                   "trip_id string, stop_sequence int, stop_lat double, stop_lon double")
