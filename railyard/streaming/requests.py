@@ -70,10 +70,10 @@ def drain_open_windows(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def run_request_metrics(spark: SparkSession, source_dir: str, schema: StructType, output_dir: str,
-                        checkpoint_dir: str, watermark: str = WINDOW) -> DataFrame:
+                        checkpoint_dir: str, watermark: str = WINDOW, files_per_batch: int = 1) -> DataFrame:
     """Read every file now in ``source_dir`` through the stream and return the
     appended windows together with the still-open ones."""
-    q = request_metrics_query(spark, source_dir, schema, output_dir, checkpoint_dir, watermark)
+    q = request_metrics_query(spark, source_dir, schema, output_dir, checkpoint_dir, watermark, files_per_batch)
     q.awaitTermination()
     done = spark.read.parquet(output_dir)
     open_windows = drain_open_windows(spark, source_dir, schema, final_watermark(q), done)
