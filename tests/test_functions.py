@@ -36,7 +36,7 @@ def test_train_type(spark, value, expected):
 @pytest.mark.parametrize("value,expected", [
     ("25:40", "01:40:00"), ("7:05", "07:05:00"), ("08:15:59", "08:15:00"), ("-1:30", "23:30:00"),
     ("24:00", "00:00:00"), ("12:60", None), ("12:", None), ("noon", None), ("", None), (None, None),
-    ("+3:07", "03:07:00"),
+    ("+3:07", "03:07:00"), ("20:52", "20:52:00"), ("00:00", "00:00:00"), ("24:05", "00:05:00"), ("2a:05", None),
 ])
 def test_normalize_clock(spark, value, expected):
     assert one(spark, clock.normalize_clock(F.col("v")), value) == expected
