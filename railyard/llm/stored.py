@@ -1,18 +1,5 @@
 """Intermediate tables written to shared storage."""
 
-from __future__ import annotations
+from railyard.session import stored
 
-from pyspark.sql import DataFrame
-
-from railyard.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read again.
-
-    Unlike a checkpoint, the planner knows the size of such a table: it broadcasts a
-    small one and deals out a large one by key.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
